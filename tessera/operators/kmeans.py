@@ -12,10 +12,13 @@ centre to the element-wise mean of its points; a centre that receives no point i
 Every run has a round cap and reports whether its stop rule fired.
 
 Execution: points are cached once.  Any number of runs (for example every seed set and both
-metrics) advance together, so a round is one pass over the points: each point's nearest
-centre for every active run is an inlined arithmetic expression, and a grouped aggregate
-over ``(run, cluster)`` with map-side partial aggregation ships only ``k x d`` partial sums
-per task.  Only the new centres (bounded by the seed sizes) reach the driver.
+metrics) advance together, so a round is one pass over the points.  Inside each task,
+NumPy over Arrow batches finds every point's nearest centre for every active run and
+reduces the task's rows to one partial-sum row per run and cluster; a grouped sum merges
+those partials.  The centres change every round, so they travel with the task instead of
+being compiled into the plan.  Only the new centres (bounded by the seed sizes) reach the
+driver.  The single-step operators below (``assign``, ``distances``...) are plain column
+expressions instead, since they run once.
 """
 
 from __future__ import annotations
@@ -92,33 +95,82 @@ def _dim(points: DataFrame, runs: Sequence[KMeansRun]) -> int:
     raise ValueError("no centres given")
 
 
+def _partial_sums(payload, dim: int, with_means: bool, block_values: int = 1 << 22):
+    """``mapInPandas`` body: per batch, one row of partial sums per (run, cluster).
+
+    Self-contained (it refers to nothing else in this package), so it is shipped to the
+    executors by value.  For every row it finds the nearest centre of every run: the
+    coordinates are summed left to right, like the SQL form of the distance, so ties and
+    distances agree with it bit for bit, and ``argmin`` keeps the first (lowest-id) minimum.
+    Rows are processed in blocks of at most ``block_values`` row-centre-coordinate cells.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float, copy=False)
+            out = []
+            for idx, metric, ids, centers in payload:
+                k = len(ids)
+                step = max(1, block_values // max(1, k * dim))
+                n = np.zeros(k, dtype=np.int64)
+                cost = np.zeros(k)
+                sums = np.zeros((k, dim))
+                for lo in range(0, len(x), step):
+                    xb = x[lo : lo + step]
+                    diff = xb[:, None, :] - centers[None, :, :]
+                    terms = np.abs(diff) if metric == "manhattan" else diff * diff
+                    dist = terms[:, :, 0].copy()
+                    for i in range(1, dim):
+                        dist += terms[:, :, i]
+                    best = dist.argmin(axis=1)
+                    d = dist[np.arange(len(xb)), best]
+                    n += np.bincount(best, minlength=k)
+                    cost += np.bincount(best, weights=d, minlength=k)
+                    if with_means:
+                        for i in range(dim):
+                            sums[:, i] += np.bincount(best, weights=xb[:, i], minlength=k)
+                hit = np.nonzero(n)[0]
+                frame = pd.DataFrame({"run": idx, "cluster": ids[hit], "n": n[hit], "cost": cost[hit]})
+                for i in range(dim):
+                    frame[f"s{i}"] = sums[hit, i]
+                out.append(frame)
+            yield pd.concat(out, ignore_index=True)
+
+    return run
+
+
 def assignment_pass(
     points: DataFrame, runs: Sequence[tuple[int, KMeansRun, Centers]], dim: int, with_means: bool
 ) -> dict[int, dict[int, tuple[int, float, tuple[float, ...] | None]]]:
-    """One pass: per run and cluster, ``(count, summed distance, mean vector)``.
+    """One pass over the points: per run and cluster, ``(count, summed distance, mean)``.
 
-    ``runs`` holds ``(run index, run, centres to assign to)``.
+    ``runs`` holds ``(run index, run, centres to assign to)``.  Each task reduces its rows to
+    one partial-sum row per run and cluster (NumPy over Arrow batches; the centres travel
+    with the task, so nothing is recompiled between rounds), and a grouped sum merges the
+    partials.  Only ``runs x k`` rows reach the driver.
     """
-    tagged = [
-        F.struct(
-            F.lit(idx).alias("run"),
-            nearest("features", _center_values(centers), run.metric).alias("best"),
-        )
-        for idx, run, centers in runs
-    ]
-    exploded = points.select(F.explode(F.array(*tagged)).alias("a"), "features").select(
-        F.col("a.run").alias("run"),
-        F.col("a.best.cluster").alias("cluster"),
-        F.col("a.best.distance").alias("distance"),
-        "features",
+    import numpy as np
+
+    payload = []
+    for idx, run, centers in runs:
+        ids = np.array(sorted(centers), dtype=np.int32)
+        mat = np.array([centers[int(k)] for k in ids], dtype=float).reshape(len(ids), dim)
+        payload.append((idx, run.metric, ids, mat))
+    schema = "run int, cluster int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(dim))
+    partial = points.select("features").mapInPandas(_partial_sums(payload, dim, with_means), schema)
+    merged = partial.groupBy("run", "cluster").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]
     )
-    aggs: list[Column] = [F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost")]
-    if with_means:
-        aggs += [F.avg(F.get(F.col("features"), i)).alias(f"m{i}") for i in range(dim)]
     out: dict[int, dict[int, tuple[int, float, tuple[float, ...] | None]]] = {}
-    for row in exploded.groupBy("run", "cluster").agg(*aggs).collect():
-        mean = tuple(float(row[f"m{i}"]) for i in range(dim)) if with_means else None
-        out.setdefault(int(row["run"]), {})[int(row["cluster"])] = (int(row["n"]), float(row["cost"]), mean)
+    for row in merged.collect():
+        n = int(row["n"])
+        mean = tuple(float(row[f"s{i}"]) / n for i in range(dim)) if with_means else None
+        out.setdefault(int(row["run"]), {})[int(row["cluster"])] = (n, float(row["cost"]), mean)
     return out
 
 

@@ -215,3 +215,30 @@ DOCUMENTS_WORD_COUNT_SPACE_SQL = f"""
 SELECT word, count(*) AS n FROM (SELECT unnest({_SP}) AS word FROM (SELECT text AS line FROM documents))
 GROUP BY word
 """
+
+
+# --- stored counts kept current -------------------------------------------------------
+
+MERGE_SPLIT = "2026-06-15 00:00:00"
+
+
+def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store counts of lines ingested before the split time, then merge the later lines.
+
+    The merge adds counts to existing words and inserts new ones, under a batch id; merging
+    the same delta again is recognised and changes nothing.  The stored table then equals
+    the counts over the whole table.
+    """
+    from tessera.sources.store import KeyedStore
+
+    lines = _corpus(spark, tables_dir).select("line", "ingested_at")
+    split = F.to_timestamp(F.lit(MERGE_SPLIT))
+    store = KeyedStore(spark, work_dir(spark, "word-count-store"), ["word"])
+    store.merge(T.word_count(lines.where(F.col("ingested_at") < split)), "base-before-2026-06-15", "add")
+    delta = T.word_count(lines.where(F.col("ingested_at") >= split))
+    store.merge(delta, "delta-from-2026-06-15", "add")
+    store.merge(delta, "delta-from-2026-06-15", "add")
+    return store.current()
+
+
+INCREMENTAL_WORD_COUNT_MERGE_SQL = _WS_COUNTS
