@@ -406,3 +406,53 @@ def pagerank_drop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed.rejected.write.mode("errorifexists").parquet(f"{root}/rejected")
     res = PR.pagerank_graph(parsed.graph, iterations=ROUNDS, damping=DAMPING, mode="drop")
     return res.ranks
+
+
+# --- DuckDB statements for the link-list parsers --------------------------------------
+
+
+def _parsed_sql(sep: str) -> str:
+    """Parsed lines ``(line_id, file_path, line, page, rank, links, reason, declared)``."""
+    ws = r"[ \t\n\x0B\f\r]"
+    if sep == "tab":
+        fields = r"string_split(regexp_replace(line, '\t+$', ''), chr(9))"
+    else:
+        fields = f"regexp_split_to_array(regexp_replace(line, '{ws}+$', ''), '{ws}+')"
+    return rf"""
+WITH f AS (SELECT line_id, file_path, line, {fields} AS fields FROM adjacency_lines),
+p AS (SELECT *, fields[1] AS page, fields[2] AS rank_text, fields[3] AS links_text,
+             regexp_full_match(line, '{ws}*') AS blank FROM f),
+q AS (SELECT *, CASE WHEN regexp_full_match(coalesce(rank_text, ''), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(rank_text AS DOUBLE) END AS rank0 FROM p),
+r AS (SELECT *, CASE WHEN blank THEN 'blank' WHEN rank0 IS NULL OR isinf(rank0) OR isnan(rank0) THEN 'bad_rank' END AS reason,
+             CASE WHEN links_text IS NULL OR regexp_replace(links_text, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(links_text, ',+$', ''), ',') END AS links
+      FROM q)
+SELECT line_id, file_path, line, page, rank0 AS rank, links, reason,
+       count(*) FILTER (WHERE reason IS NULL) OVER (PARTITION BY page) AS declared
+FROM r
+"""
+
+
+def _graph_sql(sep: str) -> str:
+    return f"SELECT page, rank, links FROM ({_parsed_sql(sep)}) WHERE reason IS NULL AND declared = 1"
+
+
+ADJACENCY_SCAN_TAB_SQL = _graph_sql("tab")
+ADJACENCY_SCAN_WHITESPACE_SQL = _graph_sql("whitespace")
+ADJACENCY_SINK_SQL = ADJACENCY_SCAN_TAB_SQL
+ADJACENCY_QUARANTINE_SQL = f"""
+SELECT line_id, file_path, line, coalesce(reason, 'duplicate_page') AS reason FROM ({_parsed_sql('tab')})
+WHERE reason IS NOT NULL OR declared > 1
+"""
+
+
+def _text_rank_sql(sep: str, mode: str) -> str:
+    g = _graph_sql(sep)
+    edges = f"SELECT page AS src, unnest(links) AS dst, len(links) AS k FROM ({g})"
+    pages = f"SELECT page, rank FROM ({g})"
+    return _rank_sql(edges, pages, mode, ROUNDS) + f"SELECT page, rank FROM r{ROUNDS}"
+
+
+PAGERANK_KEEP_JOB_SQL = _text_rank_sql("tab", "keep")
+PAGERANK_DROP_JOB_SQL = _text_rank_sql("whitespace", "drop")

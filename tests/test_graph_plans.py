@@ -29,6 +29,12 @@ CASES = [
     ("pagerank_resume_job", P.pagerank_resume_job, P.PAGERANK_RESUME_JOB_SQL),
     ("lineitem_pagerank_keep", P.lineitem_pagerank_keep, P.LINEITEM_PAGERANK_KEEP_SQL),
     ("lineitem_pagerank_drop", P.lineitem_pagerank_drop, P.LINEITEM_PAGERANK_DROP_SQL),
+    ("adjacency_scan_tab", P.adjacency_scan_tab, P.ADJACENCY_SCAN_TAB_SQL),
+    ("adjacency_scan_whitespace", P.adjacency_scan_whitespace, P.ADJACENCY_SCAN_WHITESPACE_SQL),
+    ("adjacency_quarantine", P.adjacency_quarantine, P.ADJACENCY_QUARANTINE_SQL),
+    ("adjacency_sink", P.adjacency_sink, P.ADJACENCY_SINK_SQL),
+    ("pagerank_keep_job", P.pagerank_keep_job, P.PAGERANK_KEEP_JOB_SQL),
+    ("pagerank_drop_job", P.pagerank_drop_job, P.PAGERANK_DROP_JOB_SQL),
 ]
 
 
