@@ -13,14 +13,17 @@ Ranks start from the input and are never normalised, so they need not sum to one
 
 Execution plan, chosen so the work per task stays bounded on very large graphs:
 
-* Repeated links are pre-aggregated once into weighted pairs ``(src, dst, m)``.
 * A source with very many distinct targets is split into ``ceil(fan_out / block_size)``
-  salted blocks, so no single task holds a hub's whole link list.
-* The weighted edges are hash-partitioned by ``(src, salt)`` once and cached.  A round then
-  shuffles only the ranks of sending pages (one row per page and block) and the
-  contributions, which are partially aggregated per task before the shuffle by target.
-* Keep mode adds a zero contribution for every vertex instead of an outer join, so one
-  grouped sum yields every vertex's new rank.
+  salted blocks (salt = hash of the target), so no single task holds a hub's whole list.
+* The edges are hash-partitioned by ``(src, salt)`` once, repeated links collapse into a
+  multiplicity ``m`` within that same exchange, and the result is cached.  For a graph
+  given as link arrays, degrees come from each row, so this is the only setup shuffle.
+* A round hash-joins the ranks of sending pages (one row per page and block, the only side
+  exchanged) against the cached edges in place, then sums contributions by target with
+  map-side partial aggregation, which absorbs hub pages.
+* Zero rows join the contributions in that one grouped sum: they make every vertex present
+  in keep mode (no outer join) and carry each page's block count into the next round, so
+  no join on the target, where hub pages would skew it, is needed.
 * Every round's ranks are checkpointed to the shared checkpoint folder, which truncates the
   plan and bounds recomputation after an executor loss to one round.
 """
@@ -69,80 +72,117 @@ class RankResult:
 class LinkPlan:
     """Prepared, cached link structure reused by every round."""
 
-    edges: DataFrame  # src, salt, dst, k, m, dst_nsalt  (partitioned by src, salt)
-    vertices: DataFrame  # page, nsalt  (every vertex)
-    senders: DataFrame  # page, nsalt  (pages with out-links)
+    edges: DataFrame  # src, salt, dst, k, m  (hash-partitioned by src, salt; cached)
+    senders: DataFrame  # page, nsalt for every page with out-links (cached)
 
     def release(self) -> None:
         self.edges.unpersist()
-        self.vertices.unpersist()
+        self.senders.unpersist()
+
+
+def _blocks(fan_out, block_size: int):
+    return F.greatest(F.lit(1), F.ceil(fan_out / F.lit(block_size))).cast("int")
+
+
+def _finish(exploded: DataFrame, senders: DataFrame, n: int) -> LinkPlan:
+    """Partition weighted edges by (src, salt) once; repeated links collapse into ``m``.
+
+    The grouping keys include the partitioning keys, so the aggregation reuses the single
+    exchange instead of adding one.
+    """
+    weighted = (
+        exploded.repartition(n, "src", "salt")
+        .groupBy("src", "salt", "dst")
+        .agg(F.count(F.lit(1)).alias("m"), F.max("k").alias("k"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return LinkPlan(weighted, senders.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def prepare_graph(graph: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, num_partitions: int | None = None) -> LinkPlan:
+    """Prepare a graph ``(page, rank, links)``: degrees come from each row, no shuffle needed."""
+    n = num_partitions or int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = graph.where(F.size("links") > 0).select(
+        F.col("page").alias("src"),
+        F.size("links").cast("long").alias("k"),
+        _blocks(F.size(F.array_distinct("links")), block_size).alias("nsalt"),
+        "links",
+    )
+    exploded = rows.select("src", "k", "nsalt", F.explode("links").alias("dst")).select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt"), "dst", "k"
+    )
+    return _finish(exploded, rows.select(F.col("src").alias("page"), "nsalt"), n)
 
 
 def prepare_links(
-    edges: DataFrame,
-    pages: DataFrame,
-    block_size: int = DEFAULT_BLOCK_SIZE,
-    num_partitions: int | None = None,
+    edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, num_partitions: int | None = None
 ) -> LinkPlan:
-    """Weight, salt, partition and cache an edge list ``(src, dst)`` for rank rounds."""
-    spark = edges.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Prepare an edge list ``(src, dst)``; per-source degree and fan-out need one aggregation."""
+    n = num_partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     per_src = pairs.groupBy("src").agg(
-        F.sum("m").alias("k"),
-        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("nsalt"),
-    )
-    dst_salts = per_src.select(F.col("src").alias("dst"), F.col("nsalt").alias("dst_nsalt"))
-    weighted = (
-        pairs.join(per_src, "src")
-        .join(dst_salts, "dst", "left")
-        .select(
-            "src",
-            F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt"),
-            "dst",
-            "k",
-            "m",
-            F.coalesce(F.col("dst_nsalt"), F.lit(0)).alias("dst_nsalt"),
-        )
-        .repartition(n, "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        F.sum("m").alias("k"), _blocks(F.count(F.lit(1)), block_size).alias("nsalt")
     )
-    everyone = pages.select("page").unionByName(pairs.select(F.col("dst").alias("page"))).distinct()
-    senders = per_src.select(F.col("src").alias("page"), "nsalt")
-    verts = (
-        everyone.join(senders, "page", "left")
-        .select("page", F.coalesce(F.col("nsalt"), F.lit(0)).alias("nsalt"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    exploded = (
+        edges.join(per_src, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt"), "dst", "k")
     )
-    return LinkPlan(weighted, verts, senders)
+    return _finish(exploded, per_src.select(F.col("src").alias("page"), "nsalt"), n)
+
 
+def _round(
+    state: DataFrame, plan: LinkPlan, mode: str, damping: float, first: bool, declared: DataFrame | None = None
+) -> DataFrame:
+    """One rank round: ``state (page, rank, nsalt)`` -> next ``(page, rank, nsalt, prev)``.
 
-def _round(state: DataFrame, plan: LinkPlan, mode: str, damping: float, first: bool) -> DataFrame:
-    """One rank round: ``state (page, rank, nsalt)`` -> next state ``(page, rank, nsalt, prev)``."""
+    Shares and zero rows meet in one grouped sum.  The zero rows carry each page's block
+    count (and in keep mode make every vertex present); a ``received`` flag tells drop mode
+    which pages actually received a share.
+    """
     sending = state.where(F.col("nsalt") > 0).select(
         F.col("page").alias("src"),
         "rank",
         F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
     )
-    shares = sending.join(plan.edges, ["src", "salt"]).select(
+    # Hash the (small) sending side per partition and stream the cached edges, which are
+    # already partitioned by (src, salt); only the sending ranks are exchanged.
+    shares = sending.hint("shuffle_hash").join(plan.edges, ["src", "salt"]).select(
         F.col("dst").alias("page"),
         ((F.col("rank") / F.col("k")) * F.col("m")).alias("share"),
-        F.col("dst_nsalt").alias("nsalt"),
+        F.lit(None).cast("int").alias("nsalt"),
         F.lit(None).cast("double").alias("prev"),
+        F.lit(1).alias("received"),
     )
-    if mode == "keep":
-        if first:
-            base = plan.vertices.select("page", F.lit(0.0).alias("share"), "nsalt", F.lit(None).cast("double").alias("prev"))
-        else:
-            base = state.select("page", F.lit(0.0).alias("share"), "nsalt", F.col("rank").alias("prev"))
-        shares = base.unionByName(shares)
-    summed = shares.groupBy("page").agg(
-        F.sum("share").alias("inbound"), F.max("nsalt").alias("nsalt"), F.max("prev").alias("prev")
+    if mode == "keep" and first:
+        base = declared.select(
+            "page", F.lit(0.0).alias("share"), "nsalt", F.col("rank").alias("prev"), F.lit(0).alias("received")
+        ).unionByName(
+            plan.edges.select(
+                F.col("dst").alias("page"), F.lit(0.0).alias("share"), F.lit(None).cast("int").alias("nsalt"),
+                F.lit(None).cast("double").alias("prev"), F.lit(0).alias("received"),
+            )
+        )
+    elif mode == "keep":
+        base = state.select(
+            "page", F.lit(0.0).alias("share"), "nsalt", F.col("rank").alias("prev"), F.lit(0).alias("received")
+        )
+    else:
+        base = plan.senders.select(
+            "page", F.lit(None).cast("double").alias("share"), "nsalt",
+            F.lit(None).cast("double").alias("prev"), F.lit(0).alias("received"),
+        )
+    summed = base.unionByName(shares).groupBy("page").agg(
+        F.sum("share").alias("inbound"),
+        F.max("nsalt").alias("nsalt"),
+        F.max("prev").alias("prev"),
+        F.max("received").alias("received"),
     )
+    if mode == "drop":
+        summed = summed.where(F.col("received") == 1)
     return summed.select(
         "page",
-        damped(F.col("inbound"), damping).alias("rank"),
-        "nsalt",
+        damped(F.coalesce(F.col("inbound"), F.lit(0.0)), damping).alias("rank"),
+        F.coalesce(F.col("nsalt"), F.lit(0)).alias("nsalt"),
         "prev",
     )
 
@@ -158,6 +198,7 @@ def pagerank(
     on_round: Callable[[int, DataFrame], None] | None = None,
     block_size: int = DEFAULT_BLOCK_SIZE,
     num_partitions: int | None = None,
+    plan: LinkPlan | None = None,
 ) -> RankResult:
     """Run rank rounds from declared ``pages (page, rank)`` over ``edges (src, dst)``.
 
@@ -171,11 +212,12 @@ def pagerank(
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if tol is not None and mode != "keep":
         raise ValueError("a convergence tolerance needs mode='keep'")
-    plan = prepare_links(edges, pages, block_size, num_partitions)
+    plan = prepare_links(edges, block_size, num_partitions) if plan is None else plan
     history: list[RoundStats] = []
-    state = pages.select("page", "rank").join(plan.senders, "page", "left").select(
+    declared = pages.select("page", "rank").join(plan.senders, "page", "left").select(
         "page", "rank", F.coalesce(F.col("nsalt"), F.lit(0)).alias("nsalt")
     )
+    state = declared
     if track:
         s = pages.agg(F.count(F.lit(1)), F.sum("rank")).first()
         history.append(RoundStats(0, int(s[0]), float(s[1] or 0.0)))
@@ -183,7 +225,7 @@ def pagerank(
     done = 0
     try:
         for t in range(1, iterations + 1):
-            state = cut_lineage(_round(state, plan, mode, damping, first=(t == 1)))
+            state = cut_lineage(_round(state, plan, mode, damping, first=(t == 1), declared=declared))
             done = t
             if track or tol is not None:
                 s = state.agg(
@@ -213,9 +255,11 @@ def graph_parts(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank_graph(graph: DataFrame, **kwargs) -> RankResult:
-    """:func:`pagerank` over a graph ``(page, rank, links)``."""
-    pages, edges = graph_parts(graph)
-    return pagerank(pages, edges, **kwargs)
+    """:func:`pagerank` over a graph ``(page, rank, links)``, prepared straight from its rows."""
+    plan = prepare_graph(
+        graph, kwargs.pop("block_size", DEFAULT_BLOCK_SIZE), kwargs.pop("num_partitions", None)
+    )
+    return pagerank(graph.select("page", "rank"), None, plan=plan, **kwargs)
 
 
 def step(graph: DataFrame, damping: float = DAMPING) -> DataFrame:
