@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.vectors import check_metric, distance, nearest, point_distance
 
@@ -270,8 +271,74 @@ def kmeans(
 # --- single steps, as DataFrame operators ---------------------------------------------
 
 
+# Above this many inlined centre coordinates, labelling runs as NumPy over Arrow batches:
+# larger literal expressions exceed the JVM's generated-method size limit.
+INLINE_LABEL_VALUES = 96
+
+
+def _label_batches(payload, dim: int, block_values: int = 1 << 22):
+    """``mapInPandas`` body: every input row once per centre set, with cluster and distance.
+
+    Self-contained, so it is shipped to the executors by value.  Coordinates are summed
+    left to right and ``argmin`` keeps the lowest id among ties, exactly as the column
+    expressions and the SQL form do.
+    """
+
+    def run(batches):
+        import numpy as np
+
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float, copy=False)
+            for key, metric, ids, centers in payload:
+                k = len(ids)
+                step = max(1, block_values // max(1, k * dim))
+                best = np.empty(len(x), dtype=np.int64)
+                dist = np.empty(len(x))
+                for lo in range(0, len(x), step):
+                    xb = x[lo : lo + step]
+                    diff = xb[:, None, :] - centers[None, :, :]
+                    terms = np.abs(diff) if metric == "manhattan" else diff * diff
+                    d = terms[:, :, 0].copy()
+                    for i in range(1, dim):
+                        d += terms[:, :, i]
+                    b = d.argmin(axis=1)
+                    best[lo : lo + step] = b
+                    dist[lo : lo + step] = d[np.arange(len(xb)), b]
+                out = pdf.copy()
+                out["_set"] = key
+                out["cluster"] = ids[best].astype(np.int32)
+                out["distance"] = dist
+                yield out
+
+    return run
+
+
+def _label(points: DataFrame, sets: dict[object, Centers], metric: str) -> DataFrame:
+    """Points with ``_set``, ``cluster`` and ``distance`` for every centre set (NumPy path)."""
+    import numpy as np
+
+    dim = len(next(iter(next(iter(sets.values())).values())))
+    payload = []
+    for key, centers in sorted(sets.items()):
+        ids = np.array(sorted(centers), dtype=np.int32)
+        payload.append((str(key), metric, ids, np.array([centers[int(k)] for k in ids], dtype=float).reshape(len(ids), dim)))
+    schema = T.StructType(
+        [*points.schema.fields, T.StructField("_set", T.StringType()), T.StructField("cluster", T.IntegerType()),
+         T.StructField("distance", T.DoubleType())]
+    )
+    return points.mapInPandas(_label_batches(payload, dim), schema)
+
+
 def assign(points: DataFrame, centers: Centers, metric: str) -> DataFrame:
-    """Points with their nearest centre: adds ``cluster int`` and ``distance double``."""
+    """Points with their nearest centre: adds ``cluster int`` and ``distance double``.
+
+    Small centre sets are inlined column expressions (whole-stage codegen); larger ones use
+    the batched NumPy labeller, which gives the same values.
+    """
+    if sum(len(c) for c in centers.values()) > INLINE_LABEL_VALUES:
+        return _label(points, {"_": centers}, metric).drop("_set")
     best = nearest("features", _center_values(centers), metric)
     return points.withColumn("_best", best).select(
         *[c for c in points.columns], F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance")
@@ -279,15 +346,14 @@ def assign(points: DataFrame, centers: Centers, metric: str) -> DataFrame:
 
 
 def assign_sets(points: DataFrame, sets: dict[object, Centers], metric: str, key: str = "centroid_set") -> DataFrame:
-    """Nearest centre for every centre set at once: one output row per point and set."""
-    tagged = [
-        F.struct(F.lit(name).alias(key), nearest("features", _center_values(c), metric).alias("best"))
-        for name, c in sorted(sets.items())
-    ]
+    """Nearest centre for every centre set at once: one output row per point and set.
+
+    All sets are labelled in one pass over each Arrow batch.
+    """
     keep = [c for c in points.columns if c != "features"]
-    return points.select(*keep, "features", F.explode(F.array(*tagged)).alias("a")).select(
-        F.col(f"a.{key}").alias(key), *keep, "features",
-        F.col("a.best.cluster").alias("cluster"), F.col("a.best.distance").alias("distance"),
+    labelled = _label(points, sets, metric)
+    return labelled.select(
+        F.col("_set").alias(key), *keep, "features", "cluster", "distance"
     )
 
 
