@@ -4,7 +4,7 @@
 feed.  Vertical tab, no-break space and ideographic space are word characters.  Nothing is
 case-folded, stripped of punctuation or Unicode-normalised.
 
-*Space tokens* follow the contract of Java's ``String.split(" ")`` applied line by line:
+*Space tokens* follow the rules of Java's ``String.split(" ")`` applied line by line:
 a value is cut into lines at LF, CR or CRLF (a final terminator adds no line); trailing
 spaces of a line are dropped; the rest is split at every single U+0020, keeping empty
 pieces.  So ``''`` gives ``['']``, ``'   '`` gives ``[]`` and ``' a'`` gives ``['', 'a']``.
