@@ -456,3 +456,39 @@ def _text_rank_sql(sep: str, mode: str) -> str:
 
 PAGERANK_KEEP_JOB_SQL = _text_rank_sql("tab", "keep")
 PAGERANK_DROP_JOB_SQL = _text_rank_sql("whitespace", "drop")
+
+
+# --- where rank is still moving -------------------------------------------------------
+
+
+def pagerank_top_movers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` vertices whose keep-mode rank changes most between rounds 4 and 8.
+
+    Both rounds come from one run: the round-4 ranks are the checkpointed state handed to
+    the round callback, so nothing is recomputed.  Ordered by absolute change descending,
+    ties by smaller page id.
+    """
+    kept: dict[int, DataFrame] = {}
+
+    def keep_round(t: int, ranks: DataFrame) -> None:
+        if t == 4:
+            kept[4] = ranks
+
+    res = PR.pagerank_graph(link_graph(spark, tables_dir), iterations=ROUNDS, damping=DAMPING, mode="keep",
+                            on_round=keep_round)
+    both = kept[4].select("page", F.col("rank").alias("rank_4")).join(
+        res.ranks.select("page", F.col("rank").alias("rank_8")), "page"
+    ).withColumn("change", F.col("rank_8") - F.col("rank_4"))
+    order = [F.abs(F.col("change")).desc(), F.col("page").asc()]
+    top = both.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        F.col("page").alias("page_id"), "rank_4", "rank_8", "change",
+    )
+
+
+PAGERANK_TOP_MOVERS_SQL = _rank_sql(_LG_EDGES, _LG_PAGES, "keep", ROUNDS) + """
+SELECT CAST(row_number() OVER (ORDER BY abs(r8.rank - r4.rank) DESC, r8.page) AS INTEGER) AS position,
+       r8.page AS page_id, r4.rank AS rank_4, r8.rank AS rank_8, r8.rank - r4.rank AS change
+FROM r8 JOIN r4 USING (page) ORDER BY abs(r8.rank - r4.rank) DESC, r8.page LIMIT 100
+"""
