@@ -267,15 +267,14 @@ def step(graph: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     Every vertex is kept; link targets without a row of their own get an empty link list,
     so the output is a complete input for the next round.  A single round needs no
-    prepared edge table: shares are exploded from the link lists, every vertex adds a zero
-    share so one grouped sum covers all of them, and the link lists are joined back.
+    prepared edge table: shares are exploded from the link lists (so every link target
+    appears), declared pages add a zero share, one grouped sum covers every vertex, and the
+    link lists are joined back.
     """
     shares = graph.select(
         "rank", F.size("links").alias("k"), F.explode("links").alias("page")
     ).select("page", (F.col("rank") / F.col("k")).alias("share"))
-    zeros = graph.select("page", F.lit(0.0).alias("share")).unionByName(
-        graph.select(F.explode("links").alias("page"), F.lit(0.0).alias("share"))
-    )
+    zeros = graph.select("page", F.lit(0.0).alias("share"))
     ranks = zeros.unionByName(shares).groupBy("page").agg(damped(F.sum("share"), damping).alias("rank"))
     empty = F.array().cast(graph.schema["links"].dataType)
     return ranks.join(graph.select("page", "links"), "page", "left").select(

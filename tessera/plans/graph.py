@@ -391,11 +391,12 @@ def pagerank_keep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "rank-rounds")
     parsed = _adjacency(spark, tables_dir, "tab")
     parsed.rejected.write.mode("errorifexists").parquet(f"{root}/rejected")
-    graph = parsed.graph
+    graph = parsed.graph.persist()
     for t in range(1, ROUNDS + 1):
         out = f"{root}/iter{t:02d}"
         write_adjacency(PR.step(graph, DAMPING), out)
-        graph = read_adjacency(spark, out, "tab").graph
+        previous, graph = graph, read_adjacency(spark, out, "tab").graph.persist()
+        previous.unpersist()
     return graph.select("page", "rank")
 
 
