@@ -96,7 +96,12 @@ def _finish(exploded: DataFrame, senders: DataFrame, n: int) -> LinkPlan:
         .agg(F.count(F.lit(1)).alias("m"), F.max("k").alias("k"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return LinkPlan(weighted, senders.persist(StorageLevel.MEMORY_AND_DISK))
+    # Materialise now: only a built cache exposes its (src, salt) partitioning to the
+    # planner, which lets every round, the first included, join without re-shuffling edges.
+    weighted.count()
+    senders = senders.persist(StorageLevel.MEMORY_AND_DISK)
+    senders.count()
+    return LinkPlan(weighted, senders)
 
 
 def prepare_graph(graph: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, num_partitions: int | None = None) -> LinkPlan:
