@@ -501,3 +501,9 @@ def embeddings_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embeddings_kmeans_manhattan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L1 clustering with mean updates of the embedding vectors, seeded with ids 0 to 3."""
     return _embeddings(spark, tables_dir, "manhattan")
+
+
+STREAMING_POINT_ASSIGNMENT_SQL = _assign_sql("sqeuclidean", "s.centroid_set = 'k10'") + "SELECT point_id, cluster FROM a"
+STREAMING_CLUSTER_COUNTS_SQL = (
+    _assign_sql("sqeuclidean", "s.centroid_set = 'k10'") + "SELECT cluster, count(*) AS n FROM a GROUP BY cluster"
+)

@@ -216,3 +216,18 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str, decay: float = 0.5) -
 def _state_frame(spark: SparkSession, state: dict) -> DataFrame:
     rows = [(int(k), ([float(v) for v in c], float(w))) for k, (c, w) in sorted(state.items())]
     return spark.createDataFrame(rows, "cluster int, state struct<center: array<double>, weight: double>")
+
+
+# --- the same results as batch DuckDB statements --------------------------------------
+
+_WS = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
+STREAMING_WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM (SELECT unnest({_WS}) AS word FROM corpus_lines) GROUP BY word"
+STREAMING_DEDUP_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n FROM (SELECT unnest({_WS}) AS word FROM (SELECT DISTINCT line_id, line FROM corpus_lines))
+GROUP BY word
+"""
+STREAMING_WINDOWED_WORD_COUNT_SQL = f"""
+SELECT CAST(date_trunc('hour', written_at) AS TIMESTAMP) AS window_start, word, count(*) AS n
+FROM (SELECT written_at, unnest({_WS}) AS word FROM corpus_lines) GROUP BY 1, 2
+"""
+STREAMING_IN_DEGREE_SQL = "SELECT unnest(links) AS page_id, count(*) AS in_degree FROM link_graph GROUP BY 1"

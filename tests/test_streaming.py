@@ -8,8 +8,11 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from conftest import assert_same_rows, duck_rows
 from tessera.operators import text as T
+from tessera.plans import cluster as C
 from tessera.sources.store import KeyedStore
 from tessera.streaming import jobs as ST
 
@@ -100,3 +103,18 @@ def test_point_assignment_stream_replays_without_duplicates(spark):
     assert got == [(1, 0), (1, 0)]
     reasons = sorted((r.point_id, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect())
     assert reasons == [(2, "wrong_length"), (3, "not_finite")]
+
+
+STREAM_CASES = [
+    ("streaming_word_count", ST.streaming_word_count, ST.STREAMING_WORD_COUNT_SQL),
+    ("streaming_dedup_word_count", ST.streaming_dedup_word_count, ST.STREAMING_DEDUP_WORD_COUNT_SQL),
+    ("streaming_windowed_word_count", ST.streaming_windowed_word_count, ST.STREAMING_WINDOWED_WORD_COUNT_SQL),
+    ("streaming_in_degree", ST.streaming_in_degree, ST.STREAMING_IN_DEGREE_SQL),
+    ("streaming_point_assignment", ST.streaming_point_assignment, C.STREAMING_POINT_ASSIGNMENT_SQL),
+    ("streaming_cluster_counts", ST.streaming_cluster_counts, C.STREAMING_CLUSTER_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_ends_at_the_batch_answer(spark, odd_dir, name, job, sql):
+    assert_same_rows(job(spark, odd_dir).collect(), duck_rows(odd_dir, sql))
