@@ -8,6 +8,8 @@ both and compares them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,7 +221,8 @@ GROUP BY word
 
 # --- stored counts kept current -------------------------------------------------------
 
-MERGE_SPLIT = "2026-06-15 00:00:00"
+# Lines ingested before this UTC instant form the stored base; the rest are the delta.
+MERGE_SPLIT = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
 
 
 def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +235,7 @@ def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFr
     from tessera.sources.store import KeyedStore
 
     lines = _corpus(spark, tables_dir).select("line", "ingested_at")
-    split = F.to_timestamp(F.lit(MERGE_SPLIT))
+    split = F.lit(MERGE_SPLIT)
     store = KeyedStore(spark, work_dir(spark, "word-count-store"), ["word"])
     store.merge(T.word_count(lines.where(F.col("ingested_at") < split)), "base-before-2026-06-15", "add")
     delta = T.word_count(lines.where(F.col("ingested_at") >= split))
