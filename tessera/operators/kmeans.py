@@ -96,16 +96,43 @@ def _dim(points: DataFrame, runs: Sequence[KMeansRun]) -> int:
     raise ValueError("no centres given")
 
 
-def _partial_sums(payload, dim: int, with_means: bool, block_values: int = 1 << 22):
-    """``mapInPandas`` body: per batch, one row of partial sums per (run, cluster).
-
-    Self-contained (it refers to nothing else in this package), so it is shipped to the
-    executors by value.  For every row it finds the nearest centre of every run: the
-    coordinates are summed left to right, like the SQL form of the distance, so ties and
-    distances agree with it bit for bit, and ``argmin`` keeps the first (lowest-id) minimum.
-    Rows are processed in blocks of at most ``block_values`` row-centre-coordinate cells.
+def _nearest_kernel(block_values: int = 1 << 22):
+    """Build the NumPy nearest-centre kernel used inside tasks.
+
+    The kernel is a nested function, so it (and every task body that closes over it) is
+    shipped to the executors by value and needs nothing from this package there.  For
+    each row it returns the index of the nearest centre and the distance: coordinates are
+    summed left to right, like the SQL form of the distance, so ties and distances agree
+    with it bit for bit, and ``argmin`` keeps the first (lowest-id) minimum.  Rows go
+    through in blocks of at most ``block_values`` row-centre-coordinate cells.
     """
 
+    def nearest(x, centers, metric):
+        import numpy as np
+
+        k, dim = centers.shape
+        step = max(1, block_values // max(1, k * dim))
+        best = np.empty(len(x), dtype=np.int64)
+        dist = np.empty(len(x))
+        for lo in range(0, len(x), step):
+            xb = x[lo : lo + step]
+            diff = xb[:, None, :] - centers[None, :, :]
+            terms = np.abs(diff) if metric == "manhattan" else diff * diff
+            d = terms[:, :, 0].copy()
+            for i in range(1, dim):
+                d += terms[:, :, i]
+            b = d.argmin(axis=1)
+            best[lo : lo + step] = b
+            dist[lo : lo + step] = d[np.arange(len(xb)), b]
+        return best, dist
+
+    return nearest
+
+
+def _partial_sums(payload, dim: int, with_means: bool):
+    """``mapInPandas`` body: per batch, one row of partial sums per (run, cluster)."""
+    nearest = _nearest_kernel()
+
     def run(batches):
         import numpy as np
         import pandas as pd
@@ -117,29 +144,15 @@ def _partial_sums(payload, dim: int, with_means: bool, block_values: int = 1 <<
             out = []
             for idx, metric, ids, centers in payload:
                 k = len(ids)
-                step = max(1, block_values // max(1, k * dim))
-                n = np.zeros(k, dtype=np.int64)
-                cost = np.zeros(k)
-                sums = np.zeros((k, dim))
-                for lo in range(0, len(x), step):
-                    xb = x[lo : lo + step]
-                    diff = xb[:, None, :] - centers[None, :, :]
-                    terms = np.abs(diff) if metric == "manhattan" else diff * diff
-                    dist = terms[:, :, 0].copy()
-                    for i in range(1, dim):
-                        dist += terms[:, :, i]
-                    best = dist.argmin(axis=1)
-                    d = dist[np.arange(len(xb)), best]
-                    n += np.bincount(best, minlength=k)
-                    cost += np.bincount(best, weights=d, minlength=k)
-                    if with_means:
-                        for i in range(dim):
-                            sums[:, i] += np.bincount(best, weights=xb[:, i], minlength=k)
-                hit = np.nonzero(n)[0]
-                frame = pd.DataFrame({"run": idx, "cluster": ids[hit], "n": n[hit], "cost": cost[hit]})
+                best, d = nearest(x, centers, metric)
+                n = np.bincount(best, minlength=k)
+                frame = {"run": idx, "n": n, "cost": np.bincount(best, weights=d, minlength=k)}
                 for i in range(dim):
-                    frame[f"s{i}"] = sums[hit, i]
-                out.append(frame)
+                    frame[f"s{i}"] = np.bincount(best, weights=x[:, i], minlength=k) if with_means else np.zeros(k)
+                hit = np.nonzero(n)[0]
+                part = pd.DataFrame({key: (v[hit] if isinstance(v, np.ndarray) else v) for key, v in frame.items()})
+                part.insert(1, "cluster", ids[hit])
+                out.append(part)
             yield pd.concat(out, ignore_index=True)
 
     return run
@@ -276,13 +289,9 @@ def kmeans(
 INLINE_LABEL_VALUES = 96
 
 
-def _label_batches(payload, dim: int, block_values: int = 1 << 22):
-    """``mapInPandas`` body: every input row once per centre set, with cluster and distance.
-
-    Self-contained, so it is shipped to the executors by value.  Coordinates are summed
-    left to right and ``argmin`` keeps the lowest id among ties, exactly as the column
-    expressions and the SQL form do.
-    """
+def _label_batches(payload):
+    """``mapInPandas`` body: every input row once per centre set, with cluster and distance."""
+    nearest = _nearest_kernel()
 
     def run(batches):
         import numpy as np
@@ -292,20 +301,7 @@ def _label_batches(payload, dim: int, block_values: int = 1 << 22):
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(float, copy=False)
             for key, metric, ids, centers in payload:
-                k = len(ids)
-                step = max(1, block_values // max(1, k * dim))
-                best = np.empty(len(x), dtype=np.int64)
-                dist = np.empty(len(x))
-                for lo in range(0, len(x), step):
-                    xb = x[lo : lo + step]
-                    diff = xb[:, None, :] - centers[None, :, :]
-                    terms = np.abs(diff) if metric == "manhattan" else diff * diff
-                    d = terms[:, :, 0].copy()
-                    for i in range(1, dim):
-                        d += terms[:, :, i]
-                    b = d.argmin(axis=1)
-                    best[lo : lo + step] = b
-                    dist[lo : lo + step] = d[np.arange(len(xb)), b]
+                best, dist = nearest(x, centers, metric)
                 out = pdf.copy()
                 out["_set"] = key
                 out["cluster"] = ids[best].astype(np.int32)
@@ -328,7 +324,7 @@ def _label(points: DataFrame, sets: dict[object, Centers], metric: str) -> DataF
         [*points.schema.fields, T.StructField("_set", T.StringType()), T.StructField("cluster", T.IntegerType()),
          T.StructField("distance", T.DoubleType())]
     )
-    return points.mapInPandas(_label_batches(payload, dim), schema)
+    return points.mapInPandas(_label_batches(payload), schema)
 
 
 def assign(points: DataFrame, centers: Centers, metric: str) -> DataFrame:
