@@ -376,6 +376,41 @@ def update_centroids(assigned: DataFrame, dim: int, keys: Sequence[str] = ()) ->
     return g.select(*keys, "cluster", F.array(*[F.col(f"m{i}") for i in range(dim)]).alias("center"), "n_points")
 
 
+def centroid_moves(old: DataFrame, new: DataFrame, dim: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Per surviving cluster: squared old-to-new distance ``sq`` and whether it ``moved``.
+
+    ``old`` and ``new`` are centroid tables ``(*keys, cluster, center)``; clusters missing
+    from ``new`` (no points) are left out.  A move is a coordinate change above
+    ``1e-12 * max(1, |old|)``.
+    """
+    both = new.select(*keys, "cluster", "center").join(
+        old.select(*keys, "cluster", F.col("center").alias("old")), [*keys, "cluster"]
+    )
+    sq = None
+    any_move = None
+    for i in range(dim):
+        o, n = F.get(F.col("old"), i), F.get(F.col("center"), i)
+        term = (n - o) * (n - o)
+        sq = term if sq is None else sq + term
+        m = F.abs(n - o) > F.lit(MOVE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(o))
+        any_move = m if any_move is None else (any_move | m)
+    return both.select(*keys, "cluster", sq.alias("sq"), any_move.alias("moved"))
+
+
+def centroid_shift(old: DataFrame, new: DataFrame, dim: int, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, delta, survivors)``: total squared centre movement over surviving clusters."""
+    return centroid_moves(old, new, dim, keys).groupBy(*keys).agg(
+        F.sum("sq").alias("delta"), F.count(F.lit(1)).alias("survivors")
+    )
+
+
+def count_moved(old: DataFrame, new: DataFrame, dim: int, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, moved, survivors)``: surviving clusters whose centre changed."""
+    return centroid_moves(old, new, dim, keys).groupBy(*keys).agg(
+        F.count_if("moved").alias("moved"), F.count(F.lit(1)).alias("survivors")
+    )
+
+
 def with_centroid(assigned: DataFrame, centers: Centers) -> DataFrame:
     """Every assigned point beside its cluster's centre (``center`` column).
 

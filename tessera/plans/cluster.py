@@ -197,30 +197,17 @@ CENTROID_UPDATE_SQL = (
 )
 
 
-def _round_moves(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
-    """Per set and surviving seed: squared move and whether it moved, after one round."""
-    assigned = _assign_all(spark, tables_dir, metric)
-    new = K.update_centroids(assigned, DIM, keys=["centroid_set"])
-    seeds = read_table(spark, tables_dir, "start_centroids").select(
-        "centroid_set", "cluster", F.col("center").alias("old")
-    )
-    both = new.join(seeds, ["centroid_set", "cluster"])
-    sq = None
-    moved = None
-    for i in range(DIM):
-        o, n = F.get(F.col("old"), i), F.get(F.col("center"), i)
-        term = (n - o) * (n - o)
-        sq = term if sq is None else sq + term
-        m = F.abs(n - o) > F.lit(K.MOVE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(o))
-        moved = m if moved is None else (moved | m)
-    return both.select("centroid_set", "cluster", sq.alias("sq"), moved.alias("moved"))
+def _one_round(spark: SparkSession, tables_dir: str, metric: str) -> tuple[DataFrame, DataFrame]:
+    """Seeds and the centres after one round from every seed set."""
+    new = K.update_centroids(_assign_all(spark, tables_dir, metric), DIM, keys=["centroid_set"])
+    seeds = read_table(spark, tables_dir, "start_centroids").select("centroid_set", "cluster", "center")
+    return seeds, new
 
 
 def centroid_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total squared centre movement of one squared-Euclidean round, per seed set."""
-    return _round_moves(spark, tables_dir, "sqeuclidean").groupBy("centroid_set").agg(
-        F.sum("sq").alias("delta"), F.count(F.lit(1)).alias("survivors")
-    )
+    seeds, new = _one_round(spark, tables_dir, "sqeuclidean")
+    return K.centroid_shift(seeds, new, DIM, keys=["centroid_set"])
 
 
 CENTROID_SHIFT_SQL = (
@@ -232,9 +219,8 @@ SELECT centroid_set, sum({_dist_sql('new', 'old', 'sqeuclidean')}) AS delta, cou
 
 def centroids_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeds that move in one L1 round, and seeds with points, per seed set."""
-    return _round_moves(spark, tables_dir, "manhattan").groupBy("centroid_set").agg(
-        F.count_if("moved").alias("moved"), F.count(F.lit(1)).alias("survivors")
-    )
+    seeds, new = _one_round(spark, tables_dir, "manhattan")
+    return K.count_moved(seeds, new, DIM, keys=["centroid_set"])
 
 
 CENTROIDS_MOVED_SQL = (

@@ -72,16 +72,15 @@ def test_squared_euclidean_cost_never_rises(spark, small):
 
 
 def test_iterative_assignment_needs_no_shuffle_of_points(spark, small):
-    pts = C.valid_points(spark, small).select("id", "features")
+    pts = C.valid_points(spark, small).select("features")
     seeds = C.seed_sets(spark, small)["k4"]
-    run = K.KMeansRun("k4", seeds)
     schema = "run int, cluster int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(8))
-    df = pts.select("features").mapInPandas(K._partial_sums([(0, "sqeuclidean", *_ids(seeds))], 8, True), schema)
+    df = pts.mapInPandas(K._partial_sums([(0, "sqeuclidean", *_ids(seeds))], 8, True), schema)
     plan = _plan(df.groupBy("run", "cluster").agg(F.sum("n")))
-    # The only exchange sits after the per-task partial sums (k rows per task), not on the points.
-    before_partials = plan.split("MapInPandas")[1]
-    assert "Exchange" not in before_partials.split("Scan")[0] or "RoundRobin" in before_partials
-    assert run.metric == "sqeuclidean"
+    above, below = plan.split("MapInPandas", 1)
+    # Points are never hash-shuffled; the one hash exchange moves per-task partial sums.
+    assert "hashpartitioning" not in below
+    assert above.count("hashpartitioning(run") == 1
 
 
 def _ids(centers):
