@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words remembered per worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 #: Python counts these separators as white space, the tokenizer's pattern does not.
@@ -46,7 +46,15 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
+        """Remember new words. A comma or full stop after a letter is a token of its own."""
+        ended = {w for w in words if w[-1] in ",." and w[-2:-1].isascii() and w[-2:-1].isalpha()}
+        plain = (words - ended) | {w[:-1] for w in ended} | {w[-1] for w in ended}
+        self._encode_words([w for w in plain if w not in self.known])
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+
+    def _encode_words(self, words: list[str]) -> None:
         for at in range(0, len(words), 20_000):
             part = words[at : at + 20_000]
             got = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
@@ -68,7 +76,7 @@ class Encoder:
         known = self.known
         new = {w for words in split if words for w in words if w not in known}
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return [self._whole(t) if words is None else b"".join([known[w] for w in words]) for t, words in zip(texts, split)]
 
 
