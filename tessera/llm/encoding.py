@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words remembered per worker; beyond it the memory starts anew.
 REMEMBERED_WORDS = 1_200_000
 
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s")
+#: A word that is surely one unit of the tokenizer's pattern: a space, Latin letters.
+_LATIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: Python counts these separators as white space, the tokenizer's pattern does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -28,56 +32,57 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if it is visible in Latin-1,
+    otherwise the next of those from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+class _Words(dict):
+    """The ids of words, as bytes; a word is encoded when it is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.encode, self.tokenize, self.letters = tokenizer.encode, tokenizer.model.tokenize, _byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if _LATIN.fullmatch(word):
+            ids = [t.id for t in self.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+            out = array("I", ids).tobytes()
+        elif word[-1] in ",." and _LATIN.fullmatch(word, 0, len(word) - 1):  # the mark is a token of its own
+            out = self[word[:-1]] + self[word[-1]]
+        else:
+            out = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = out
+        return out
+
+
 class Encoder:
     """Turns texts into little-endian unsigned 32-bit ids; special tokens in texts are plain text."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
-
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         split = self.tokenizer.pre_tokenizer
         self.by_word = self.tokenizer.normalizer is None and isinstance(split, pre_tokenizers.ByteLevel) and not split.add_prefix_space
-        self.known: dict[str, bytes] = {}
+        self.by_word &= all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.known = _Words(self.tokenizer)
 
-    def _whole(self, text: str) -> bytes:
+    def whole(self, text: str) -> bytes:
+        """The ids of a text that passes through the library in one piece."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember new words. A comma or full stop after a letter is a token of its own."""
-        ended = {w for w in words if w[-1] in ",." and w[-2:-1].isascii() and w[-2:-1].isalpha()}
-        plain = (words - ended) | {w[:-1] for w in ended} | {w[-1] for w in ended}
-        self._encode_words([w for w in plain if w not in self.known])
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-
-    def _encode_words(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at : at + 20_000]
-            got = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(got.ids, "<u4").tobytes()
-            ends = np.searchsorted(np.array(got.word_ids, np.int64), np.arange(len(part)), "right") * 4
-            start = 0
-            for word, end in zip(part, ends.tolist()):
-                self.known[word] = ids[start:end]
-                start = end
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split: list[list[str] | None] = []
-        for text in texts:
-            plain = self.by_word and not any(c in text for c in _SEPARATORS)
-            split.append(_WORDS.findall(text) if plain else None)
-        known = self.known
-        new = {w for words in split if words for w in words if w not in known}
-        if new:
-            self._learn(new)
-        return [self._whole(t) if words is None else b"".join([known[w] for w in words]) for t, words in zip(texts, split)]
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, _WORDS.findall(t))) if self.by_word and not any(c in t for c in _SEPARATORS) else self.whole(t) for t in texts]
 
 
 @lru_cache(maxsize=2)
