@@ -1,8 +1,8 @@
 """Token-id files with constant-time access by document key.
 
 A store is a folder on shared storage with, per shard, ``NAME.ids`` (the raw ids of all its
-documents, little-endian unsigned 32-bit) and ``NAME.idx`` (NumPy arrays one after another:
-keys, bounds in ids, the perfect hash's bit arrays, and per hash number a fingerprint, the first
+documents, little-endian unsigned, of two bytes if the vocabulary allows, else of four) and ``NAME.idx`` (NumPy arrays one after another:
+keys, bounds in ids, bytes per id, the perfect hash's bit arrays, and per hash number a fingerprint, the first
 document with that key and how many follow), and a Parquet table ``shards`` that lists the
 shards in key order.  Names are unique to a task attempt and only the table makes them count,
 so an attempt that is lost leaves nothing that is read.
@@ -37,7 +37,7 @@ def _storage(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def _index(keys: np.ndarray, present: np.ndarray, bounds: np.ndarray) -> bytes:
+def _index(keys: np.ndarray, present: np.ndarray, bounds: np.ndarray, width: int) -> bytes:
     distinct, first, count = np.unique(keys[present], return_index=True, return_counts=True)
     first = np.flatnonzero(present)[first]
     table = PerfectHash.build(distinct)
@@ -45,7 +45,7 @@ def _index(keys: np.ndarray, present: np.ndarray, bounds: np.ndarray) -> bytes:
     slots = np.zeros(len(distinct), [("fingerprint", "<u4"), ("first", "<u4"), ("count", "<u4")])
     slots["fingerprint"][number], slots["first"][number], slots["count"][number] = fingerprints(distinct), first, count
     out = io.BytesIO()
-    for a in (keys, present, bounds, slots, *(np.packbits(b) for b in table.levels), np.array([len(b) for b in table.levels], np.int64)):
+    for a in (keys, present, bounds, np.array(width), slots, *(np.packbits(b) for b in table.levels), np.array([len(b) for b in table.levels], np.int64)):
         np.save(out, a)
     return out.getvalue()
 
@@ -60,7 +60,8 @@ class Shard:
         arrays = []
         while data.tell() < len(data.getbuffer()):
             arrays.append(np.load(data))
-        self.keys, self.present, self.bounds, self.slots, *bits, sizes = arrays
+        self.keys, self.present, self.bounds, width, self.slots, *bits, sizes = arrays
+        self.width = int(width)
         self.table = PerfectHash([np.unpackbits(b, count=n).astype(bool) for b, n in zip(bits, sizes)])
         self.ids = store.open_input_file(f"{path}/{name}.ids")
 
@@ -73,14 +74,15 @@ class Shard:
         found = (number >= 0) & (slot["fingerprint"] == fingerprints(keys))
         return slot["first"].astype(np.int64), np.where(found, slot["count"], 0).astype(np.int64)
 
-    def read(self, document: int) -> bytes:
+    def read(self, document: int) -> np.ndarray:
+        """The ids of one document, little-endian unsigned 32-bit."""
         start, end = self.bounds[document : document + 2].tolist()
-        return self.ids.read_at((end - start) * 4, start * 4)
+        return np.frombuffer(self.ids.read_at((end - start) * self.width, start * self.width), f"<u{self.width}").astype("<u4")
 
     def get(self, key: int) -> list[np.ndarray]:
         """The ids of every document with this key."""
         first, count = (int(x[0]) for x in self.find(np.array([key], np.int64)))
-        return [np.frombuffer(self.read(d), "<u4") for d in range(first, first + count)]
+        return [self.read(d) for d in range(first, first + count)]
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, shards: int | None = None) -> None:
@@ -102,19 +104,20 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, s
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         store, path = _storage(folder)
         store.create_dir(path, recursive=True)
-        encode = encoder(definition).encode
+        own = encoder(definition)
+        encode, width = own.encode, 2 if max(own.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
         keys, present, sizes = [], [], [np.zeros(1, np.int64)]
         with store.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in (b for big in batches for b in small_batches(big)):
                 ids = [x + end for x in encode([t or "" for t in batch.column("text").to_pylist()])]
-                out.write(b"".join(ids))
+                out.write(np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}").tobytes())
                 sizes.append(np.array([len(x) // 4 for x in ids], np.int64))
                 keys.append(batch.column("doc_id").fill_null(0).to_numpy())
                 present.append(batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False))
         if keys:
             bounds = np.cumsum(np.concatenate(sizes))
             with store.open_output_stream(f"{path}/{name}.idx") as out:
-                out.write(_index(np.concatenate(keys), np.concatenate(present), bounds))
+                out.write(_index(np.concatenate(keys), np.concatenate(present), bounds, width))
             yield pa.RecordBatch.from_pylist(
                 [{"part": part, "name": name, "n_docs": len(bounds) - 1, "n_ids": int(bounds[-1])}],
                 pa.schema([("part", pa.int32()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]),
