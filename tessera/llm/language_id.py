@@ -85,7 +85,7 @@ class LanguageModel:
             yield pair, float(x @ w + b)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 1500, families: Mapping[str, str] = FAMILIES) -> LanguageModel:
+def fit_languages(docs: DataFrame, per_language: int = 700, families: Mapping[str, str] = FAMILIES) -> LanguageModel:
     """Fit on about ``per_language`` random rows of each language of ``docs`` (text, lang).
 
     Rows without language or letters are left out.  With a single language, it is always chosen.
