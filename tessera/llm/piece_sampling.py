@@ -5,15 +5,14 @@ reaching each place in the word; a backward pass draws pieces from its end in pr
 sums, so every spelling comes up as often as its probability says.  Draws depend only on the row's
 key and the word's place, so a text always gets the same pieces, on any machine.
 
-A word is a run of spaces and what follows up to the next space or line break.  The lattice of each
-distinct word is built once per worker; drawing works on all words of a batch together.
+A word is a run of spaces and what follows up to the next space or line break.  The lattices of all
+distinct words of a batch are built together, and so are all draws.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,9 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text import mix, small_batches
 
-#: Words whose lattices a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 250_000
-
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 
 
@@ -41,7 +38,7 @@ class PieceSampler:
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self.bytes_, self.cost, self.byte_id = [], {}, {}
+        self.bytes_, self.byte_id, pieces = [], {}, []
         for i in range(vocabulary.get_piece_size()):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
@@ -51,61 +48,91 @@ class PieceSampler:
                 self.bytes_.append(b"")
             else:
                 piece = piece.replace("▁", " ")
-                self.cost[piece] = (i, -sharpness * math.log(11.0 + max(0.0, -vocabulary.get_score(i))))
+                pieces.append((self._hash(piece), i, -sharpness * math.log(11.0 + max(0.0, -vocabulary.get_score(i)))))
                 self.bytes_.append(piece.encode())
         if len(self.byte_id) < 256:
             raise ValueError("the vocabulary can't spell every text: it has no piece for each byte")
-        self.longest = max(map(len, self.cost))
+        pieces.sort()
+        self.hashes, self.ids, self.weights = (np.array(x, t) for x, t in zip(zip(*pieces), (np.uint64, np.int64, np.float64)))
+        self.maybe = np.zeros(1 << 22, bool)  # spares most strings that are no piece the search
+        self.maybe[self.hashes >> np.uint64(42)] = True
+        self.longest = max(len(b.decode("utf-8", "replace")) for b in self.bytes_)
         self.rare = -sharpness * 4 * math.log(len(self.bytes_))
-        self._forget()
-
-    def _forget(self) -> None:
-        self.end: dict[str, int] = {}
-        self.nodes = 0
-        self.reach, self.piece, self.back = array("d"), array("q"), array("q")
-
-    def _learn(self, word: str) -> None:
-        """Forward sums of one word; each place keeps the running shares of the pieces that end there."""
-        root, cost, longest = self.nodes, self.cost, self.longest
-        total = [0.0] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            ways = [(total[s] + c[1], s, c[0]) for s in range(max(0, end - longest), end) if (c := cost.get(word[s:end]))]
-            if not ways or ways[-1][1] != end - 1:  # no piece for the character alone
-                ways.append((total[end - 1] + self.rare, end - 1, -ord(word[end - 1]) - 1))
-            most = max(ways)[0]
-            weights = [math.exp(w[0] - most) for w in ways]
-            whole = sum(weights)
-            total[end] = most + math.log(whole)
-            share = 0.0
-            for weight, (_, start, piece) in zip(weights, ways):
-                share += weight / whole
-                self.reach.append(root + end + share)
-                self.piece.append(piece)
-                self.back.append(root + start)
-            self.reach[-1] = root + end + 1.0
-        self.nodes += len(word) + 1
-        self.end[word] = root + len(word)
+
+    @staticmethod
+    def _hash(piece: str) -> int:
+        h = 0
+        for c in piece:
+            h = (h * int(_FACTOR) + ord(c) + 1) % 2**64
+        return h
+
+    def _ways(self, words: list[str], size: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+        """Pieces found in the words, by length: where they start, the length, piece and weight."""
+        code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        left = np.repeat(np.cumsum(size), size) - np.arange(len(code))
+        at, h = np.arange(len(code)), np.zeros(len(code), np.uint64)
+        for length in range(1, self.longest + 1):
+            fits = left[at] >= length
+            at = at[fits]
+            h = h[fits] * _FACTOR + code[at + length - 1] + np.uint64(1)
+            likely = np.flatnonzero(self.maybe[h >> np.uint64(42)])
+            known = np.minimum(np.searchsorted(self.hashes, h[likely]), len(self.hashes) - 1)
+            same = self.hashes[known] == h[likely]
+            found, known = likely[same], known[same]
+            yield at[found], length, self.ids[known], self.weights[known]
+            if length == 1:  # a character without a piece stands for itself until it is spelled in bytes
+                hit = np.zeros(len(at), bool)
+                hit[found] = True
+                yield at[~hit], 1, -code[at[~hit]].astype(np.int64) - 1, np.full(int((~hit).sum()), self.rare)
+
+    def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The place where each word ends, and for all ways into all places: running share, piece, place before.
+
+        Places are numbered through all words.  The shares of a place lie between its number and the next.
+        """
+        size = np.array([len(w) for w in words], np.int64)
+        root = np.cumsum(size + 1) - size - 1
+        place = np.arange(size.sum()) + np.repeat(np.arange(len(words)), size)
+        depth = place - np.repeat(root, size)
+        found = [(place[at], place[at] + n, depth[at] + n, piece, weight) for at, n, piece, weight in self._ways(words, size)]
+        start, end, level, piece, weight = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((end, level))
+        start, end, level, piece, weight = (x[order] for x in (start, end, level, piece, weight))
+        total, reach = np.zeros(int(size.sum()) + len(words)), np.zeros(len(end))
+        bounds = np.flatnonzero(np.diff(level, prepend=0, append=level[-1] + 1 if len(level) else 1))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            sums, here = total[start[a:b]] + weight[a:b], end[a:b]
+            first = np.flatnonzero(np.diff(here, prepend=-1))
+            count = np.diff(first, append=b - a)
+            most = np.maximum.reduceat(sums, first)
+            chance = np.exp(sums - np.repeat(most, count))
+            whole = np.add.reduceat(chance, first)
+            total[here[first]] = most + np.log(whole)
+            running = np.cumsum(chance / np.repeat(whole, count)) - np.repeat(np.arange(len(first)), count)
+            running[first + count - 1] = 1.0
+            reach[a:b] = here + running
+        order = np.argsort(end, kind="stable")
+        return root + size, reach[order], piece[order], start[order]
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Piece ids of each text, drawn by its key."""
-        if len(self.end) > REMEMBERED_WORDS:
-            self._forget()
+        if not texts:
+            return []
         split = [_WORDS.findall(" " + t) for t in texts]
-        for word in {w for words in split for w in words if w not in self.end}:
-            self._learn(word)
-        end = self.end
-        node = np.array([end[w] for words in split for w in words], np.int64)
+        number = {w: k for k, w in enumerate(dict.fromkeys(w for words in split for w in words))}
+        end, reach, piece, back = self._lattice(list(number))
+        length = np.array([len(w) for w in number], np.int64)
         sizes = [len(words) for words in split]
-        place = np.concatenate([np.arange(n, dtype=np.uint64) for n in sizes] or [np.zeros(0, np.uint64)])
-        seed = mix(np.repeat(mix(np.array(keys, np.int64).view(np.uint64)), sizes) + place * np.uint64(0x9E3779B97F4A7C15))
-        start = node - np.array([len(w) for words in split for w in words], np.int64)
-        drawn, pieces = self._draw(node, start, seed)
+        word = np.fromiter((number[w] for words in split for w in words), np.int64, sum(sizes))
+        place = np.concatenate([np.arange(n, dtype=np.uint64) for n in sizes])
+        seed = mix(np.repeat(mix(np.array(keys, np.int64).view(np.uint64)), sizes) + place * _FACTOR)
+        drawn, pieces = self._draw(end[word], end[word] - length[word], seed, reach, piece, back)
         return self._spelled(drawn, np.cumsum([0, *sizes]), pieces)
 
-    def _draw(self, node: np.ndarray, start: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _draw(self, node: np.ndarray, start: np.ndarray, seed: np.ndarray, reach: np.ndarray, piece: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk all words back from their ends at once: where each word's pieces begin, and the pieces."""
-        reach, piece, back = np.frombuffer(self.reach), np.frombuffer(self.piece, np.int64), np.frombuffer(self.back, np.int64)
-        count, open_, steps = np.zeros(len(node), np.int64), np.arange(len(node)), []
+        count, steps = np.zeros(len(node), np.int64), []
+        open_ = np.argsort(node)  # equal words side by side: their ways lie close together in memory
         while len(open_):
             chance = (mix(seed[open_] + np.uint64(len(steps) + 1)) >> np.uint64(40)).astype(np.float64) / 2**24
             way = np.searchsorted(reach, node[open_] + chance, "right")
@@ -152,7 +179,7 @@ def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFr
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(content, sharpness)
-        for batch in (b for big in batches for b in small_batches(big, 500)):
+        for batch in (b for big in batches for b in small_batches(big)):
             ids = sampler.encode([t or "" for t in batch.column("text").to_pylist()], batch.column("doc_id").fill_null(0).to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "ids"])
