@@ -48,7 +48,7 @@ def whitespace_pieces(text: Column | str) -> Column:
 
 def _space_split_line(line: Column) -> Column:
     """Space tokens of one line that holds no line terminator."""
-    stripped = F.regexp_replace(line, r" +\z", "")
+    stripped = F.rtrim(line)
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

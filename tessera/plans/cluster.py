@@ -84,9 +84,11 @@ def _mean_sql() -> str:
 # --- point sets -----------------------------------------------------------------------
 
 
-def points_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid observations as points ``(id, features)``."""
-    return valid_points(spark, tables_dir).select("id", "features")
+def points_source(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Valid observations as points ``(id, features)``; the others go to the folder ``rejects`` with a reason."""
+    checked = observations(spark, tables_dir)
+    checked.rejected.write.parquet(rejects or work_dir(spark, "rejected-points"))
+    return checked.points.select("id", "features")
 
 
 POINTS_SOURCE_SQL = f"SELECT point_id AS id, features FROM ({_VALID})"

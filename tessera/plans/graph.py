@@ -359,14 +359,23 @@ def _adjacency(spark: SparkSession, tables_dir: str, sep: str):
     return parse_adjacency(read_table(spark, tables_dir, "adjacency_lines"), sep)
 
 
-def adjacency_scan_tab(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good tab-separated link-list lines as ``(page, rank, links)``."""
-    return _adjacency(spark, tables_dir, "tab").graph
+def _scan(spark: SparkSession, tables_dir: str, sep: str, rejects: str | None) -> DataFrame:
+    parsed = _adjacency(spark, tables_dir, sep)
+    parsed.rejected.write.parquet(rejects or work_dir(spark, f"rejected-lines-{sep}"))
+    return parsed.graph
 
 
-def adjacency_scan_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good whitespace-separated link-list lines as ``(page, rank, links)``."""
-    return _adjacency(spark, tables_dir, "whitespace").graph
+def adjacency_scan_tab(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Good tab-separated link-list lines as ``(page, rank, links)``.
+
+    Bad lines are written to the folder ``rejects`` with line_id and reason.
+    """
+    return _scan(spark, tables_dir, "tab", rejects)
+
+
+def adjacency_scan_whitespace(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Good whitespace-separated link-list lines as ``(page, rank, links)``; bad ones go to ``rejects``."""
+    return _scan(spark, tables_dir, "whitespace", rejects)
 
 
 def adjacency_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import text as T
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
-from tessera.sources.text import lines_from_table, read_counts, write_counts
+from tessera.sources.text import lines_from_table, read_counts, read_lines, write_counts
 
 # Reusable DuckDB fragments: whitespace tokens and space tokens of a column named ``line``.
 _WS = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
@@ -76,15 +76,22 @@ _WS_COUNTS = f"""SELECT word, count(*) AS n FROM (SELECT unnest({_WS}) AS word F
 _SP_COUNTS = f"""SELECT word, count(*) AS n FROM (SELECT unnest({_SP}) AS word FROM corpus_lines) GROUP BY word"""
 
 
-def wordcount_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_whitespace_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Count whitespace words of every line and write ``word<TAB>n`` lines ordered by word.
 
-    The output folder must not exist yet; the returned counts are read back from it.
+    The folder ``output`` must not exist yet; the returned counts are read back from it.
     """
-    counts = T.word_count(_corpus(spark, tables_dir), "line", "whitespace")
-    out = work_dir(spark, "wordcount-whitespace")
-    write_counts(counts, out, sort=True)
-    return read_counts(spark, out)
+    return _counted(_corpus(spark, tables_dir), output or work_dir(spark, "wordcount-whitespace"))
+
+
+def wordcount_files(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """The same job over text files: count the words in ``files`` and write them to ``output``."""
+    return _counted(read_lines(spark, files), output)
+
+
+def _counted(lines: DataFrame, output: str) -> DataFrame:
+    write_counts(T.word_count(lines, "line", "whitespace"), output, sort=True)
+    return read_counts(lines.sparkSession, output)
 
 
 WORDCOUNT_WHITESPACE_JOB_SQL = _WS_COUNTS

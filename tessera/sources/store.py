@@ -2,24 +2,27 @@
 
 Layout under the table's folder::
 
-    v000000/   v000001/ ...   one complete Parquet copy of the table per committed version
-    ledger/<version>/          one tiny Parquet file per commit: (version, batch_id)
+    v000000-<id>/   v000001-<id>/ ...   one complete Parquet copy of the table per attempt
+    ledger/                             a row per commit: version, batch_id, folder
 
-A merge writes the new version first and its ledger entry last, so a crash in between
-leaves an unreferenced folder and the previous version stays current.  Merging a batch id
-that the ledger already holds is a no-op, which makes replays after a restart (for example
-a streaming micro-batch re-run from its checkpoint) safe.
+A merge writes the new copy to a folder of its own and its ledger row last, so one that is
+killed in between leaves a folder that nothing refers to, and can simply run again.  Merging a
+batch id that the ledger already holds is a no-op, which makes replays after a restart (for
+example a streaming micro-batch re-run from its checkpoint) safe.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import path_exists
+
 MODES = ("add", "replace")
+_LEDGER = "version int, batch_id string, folder string"
 
 
 class KeyedStore:
@@ -30,35 +33,30 @@ class KeyedStore:
         self.value = value
 
     # --- ledger ---------------------------------------------------------------------
-    def _ledger(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/ledger").collect()
-        except AnalysisException:
+    def _ledger(self) -> list[tuple[int, str, str]]:
+        if not path_exists(self.spark, f"{self.path}/ledger"):
             return []
-        return sorted((int(r["version"]), str(r["batch_id"])) for r in rows)
+        return sorted(tuple(r) for r in self.spark.read.schema(_LEDGER).parquet(f"{self.path}/ledger").collect())
 
     def applied(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b in self._ledger())
+        return any(b == batch_id for _, b, _ in self._ledger())
 
     def version(self) -> int | None:
         led = self._ledger()
         return led[-1][0] if led else None
 
-    def _commit(self, df: DataFrame, batch_id: str) -> None:
-        current = self.version()
-        nxt = 0 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/v{nxt:06d}")
-        self.spark.createDataFrame([(nxt, batch_id)], "version int, batch_id string").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.path}/ledger/{nxt:06d}")
+    def _commit(self, df: DataFrame, version: int, batch_id: str) -> None:
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.path}/{folder}")
+        self.spark.createDataFrame([(version, batch_id, folder)], _LEDGER).coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
 
     # --- reading and writing --------------------------------------------------------
     def current(self) -> DataFrame:
         """The latest committed version of the table."""
-        v = self.version()
-        if v is None:
+        led = self._ledger()
+        if not led:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v{v:06d}")
+        return self.spark.read.parquet(f"{self.path}/{led[-1][2]}")
 
     def merge(self, delta: DataFrame, batch_id: str, mode: str = "add") -> bool:
         """Merge ``delta`` (keys + value) as batch ``batch_id``; False if already merged.
@@ -69,11 +67,12 @@ class KeyedStore:
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
-        if self.applied(batch_id):
+        led = self._ledger()
+        if any(b == batch_id for _, b, _ in led):
             return False
         cols = [*self.keys, self.value]
         delta = delta.select(*cols)
-        if self.version() is None:
+        if not led:
             merged = delta
         elif mode == "add":
             old = self.current().select(*cols).withColumnRenamed(self.value, "_old")
@@ -87,5 +86,5 @@ class KeyedStore:
         else:
             kept = self.current().select(*cols).join(delta.select(*self.keys), self.keys, "left_anti")
             merged = kept.unionByName(delta)
-        self._commit(merged, batch_id)
+        self._commit(merged, led[-1][0] + 1 if led else 0, batch_id)
         return True

@@ -11,14 +11,37 @@ failure is recognised and skipped.  Nothing is lost or counted twice.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.sources.store import KeyedStore
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def split_by_arrival(table: DataFrame, time_col: str, folder: str, rows: int = 1_000_000, least: int = 8) -> None:
+    """Write ``table`` to ``folder`` as one file per stretch of ``time_col``, oldest first.
+
+    A stored table that came as a single file can then be streamed in the order its rows
+    arrived, a file at a time.  There are ``least`` files or more, of about ``rows`` rows at
+    most; rows without a time come with the first.
+    """
+    at = F.unix_micros(F.col(time_col).cast("timestamp"))
+    files = max(least, -(-table.count() // rows))
+    inner = table.select(at.cast("double").alias("t")).approxQuantile("t", [k / files for k in range(1, files)], 0.001)
+    bounds = [None, *sorted(set(inner)), None]
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        later = F.lit(True) if low is None else at > low
+        earlier = F.lit(True) if high is None else at <= high
+        part = table.where(later & (earlier | at.isNull()) if low is None else later & earlier)
+        part.coalesce(1).write.mode("append").parquet(folder)
+
+
 def stream_table(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -29,7 +52,7 @@ def stream_table(
     """
     schema = spark.read.parquet(path).schema
     src = path
-    if not os.path.isdir(path) and path.endswith(".parquet"):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         src = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -69,7 +92,11 @@ def run_into_store(
     store = KeyedStore(spark, store_path, keys, value)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"batch-{batch_id}", mode="replace")
+        batch.persist()  # the merge reads it twice
+        try:
+            store.merge(batch, f"batch-{batch_id}", mode="replace")
+        finally:
+            batch.unpersist()
 
     run_to_end(aggregated, checkpoint, upsert, "update")
     return store

@@ -2,9 +2,9 @@
 
 Each function takes ``(spark, tables_dir)``, streams the named table from its stored
 files, runs the stream to the end of the available input and returns the stored result.
-All state (offsets, aggregation state, seen ids) and all outputs live under one fresh
-folder in the shared checkpoint folder; running the same query again on the same folders
-resumes from the saved progress.
+All state (offsets, aggregation state, seen ids) and all outputs live under the folder
+``state``, by default a fresh one in the shared checkpoint folder; running the same query
+again with the same folder resumes from the saved progress.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import vector_problem
 from tessera.operators import kmeans as K
 from tessera.operators import text as T
-from tessera.session import work_dir
+from tessera.session import path_exists, work_dir
 from tessera.sources.points import collect_centers, to_points
 from tessera.sources.store import KeyedStore
-from tessera.streaming.core import run_into_store, run_to_end, stream_table
+from tessera.streaming.core import run_into_store, run_to_end, split_by_arrival, stream_table
 
 DIM = 8
 
@@ -27,6 +27,14 @@ def _table(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _in_order(spark: SparkSession, path: str, time_col: str, root: str) -> DataFrame:
+    """Stream a stored table in order of ``time_col``, one stretch of time per micro-batch."""
+    folder = f"{root}/arrivals"
+    if not path_exists(spark, folder):
+        split_by_arrival(spark.read.parquet(path), time_col, folder)
+    return stream_table(spark, folder, max_files_per_trigger=1)
+
+
 def _result(store: KeyedStore, schema: str) -> DataFrame:
     if store.version() is None:
         return store.spark.createDataFrame([], schema)
@@ -47,9 +55,9 @@ def word_count_stream(spark: SparkSession, lines_path: str, root: str) -> KeyedS
     return run_into_store(counts, f"{root}/counts", f"{root}/checkpoint", ["word"])
 
 
-def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_word_count(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running whitespace word counts over the text lines read as a stream."""
-    root = work_dir(spark, "stream-word-count")
+    root = state or work_dir(spark, "stream-word-count")
     store = word_count_stream(spark, _table(tables_dir, "corpus_lines"), root)
     return _result(store, "word string, n bigint")
 
@@ -64,36 +72,36 @@ def dedup_word_count_stream(spark: SparkSession, lines_path: str, root: str) ->
     return run_into_store(running_word_count(lines), f"{root}/counts", f"{root}/checkpoint", ["word"])
 
 
-def streaming_dedup_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_dedup_word_count(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running word counts with re-delivered lines (same line_id) counted once."""
-    root = work_dir(spark, "stream-dedup-word-count")
+    root = state or work_dir(spark, "stream-dedup-word-count")
     store = dedup_word_count_stream(spark, _table(tables_dir, "corpus_lines"), root)
     return _result(store, "word string, n bigint")
 
 
 def _hourly(lines: DataFrame) -> DataFrame:
     words = T.words(lines.select("written_at", "line"), "line", "whitespace", keep=["written_at"])
-    return words.groupBy(F.window("written_at", "1 hour").start.alias("window_start"), "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # grouped by the window itself: a watermark has no effect on groups by its start
+    counts = words.groupBy(F.window("written_at", "1 hour").alias("window"), "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("window.start").alias("window_start"), "word", "n")
 
 
-def streaming_windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_windowed_word_count(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Hourly word counts by write time; late lines are still counted in their hour."""
-    root = work_dir(spark, "stream-hourly-word-count")
+    root = state or work_dir(spark, "stream-hourly-word-count")
     counts = _hourly(stream_table(spark, _table(tables_dir, "corpus_lines")))
     store = run_into_store(counts, f"{root}/counts", f"{root}/checkpoint", ["window_start", "word"])
     return _result(store, "window_start timestamp, word string, n bigint")
 
 
-def streaming_word_count_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_word_count_watermark(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Hourly word counts that ignore lines more than one hour behind the latest write time.
 
     The watermark also lets Spark drop the state of hours that can no longer change, so the
     state stays bounded however long the stream runs.
     """
-    root = work_dir(spark, "stream-hourly-watermark")
-    lines = stream_table(spark, _table(tables_dir, "corpus_lines")).withWatermark("written_at", "1 hour")
+    root = state or work_dir(spark, "stream-hourly-watermark")
+    lines = _in_order(spark, _table(tables_dir, "corpus_lines"), "ingested_at", root).withWatermark("written_at", "1 hour")
     store = run_into_store(_hourly(lines), f"{root}/counts", f"{root}/checkpoint", ["window_start", "word"])
     return _result(store, "window_start timestamp, word string, n bigint")
 
@@ -101,9 +109,9 @@ def streaming_word_count_watermark(spark: SparkSession, tables_dir: str) -> Data
 # --- graph ----------------------------------------------------------------------------
 
 
-def streaming_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_in_degree(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running count of links pointing at each page while crawled pages arrive."""
-    root = work_dir(spark, "stream-in-degree")
+    root = state or work_dir(spark, "stream-in-degree")
     pages = stream_table(spark, _table(tables_dir, "link_graph"))
     counts = pages.select(F.explode("links").alias("page_id")).groupBy("page_id").agg(
         F.count(F.lit(1)).alias("in_degree")
@@ -151,19 +159,18 @@ def point_assignment_stream(spark: SparkSession, points_path: str, centers: K.Ce
     run_to_end(tagged, f"{root}/checkpoint", write, "append")
 
 
-def streaming_point_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_point_assignment(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Nearest k10 seed (squared Euclidean) of every arriving valid observation."""
-    root = work_dir(spark, "stream-point-assignment")
+    root = state or work_dir(spark, "stream-point-assignment")
     point_assignment_stream(spark, _table(tables_dir, "points"), _k10(spark, tables_dir), root)
-    try:
-        return spark.read.parquet(f"{root}/assigned").select("point_id", "cluster")
-    except Exception:
+    if not path_exists(spark, f"{root}/assigned"):  # no valid observation so far
         return spark.createDataFrame([], "point_id bigint, cluster int")
+    return spark.read.parquet(f"{root}/assigned").select("point_id", "cluster")
 
 
-def streaming_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_cluster_counts(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running number of arriving valid observations nearest to each k10 seed."""
-    root = work_dir(spark, "stream-cluster-counts")
+    root = state or work_dir(spark, "stream-cluster-counts")
     centers = _k10(spark, tables_dir)
     pts = to_points(stream_table(spark, _table(tables_dir, "points")), "point_id", "features", DIM).points
     counts = K.assign(pts, centers, "sqeuclidean").groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
@@ -171,7 +178,7 @@ def streaming_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _result(store, "cluster int, n bigint")
 
 
-def streaming_kmeans(spark: SparkSession, tables_dir: str, decay: float = 0.5) -> DataFrame:
+def streaming_kmeans(spark: SparkSession, tables_dir: str, decay: float = 0.5, state: str | None = None) -> DataFrame:
     """Centres updated after every micro-batch from k10, older batches weighing less.
 
     For each batch, points are assigned to the current centres and every centre moves to
@@ -180,12 +187,12 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str, decay: float = 0.5) -
     centres and weights are stored under the batch id after each batch, so a restart
     continues from the last committed batch and a replayed batch is skipped.
     """
-    root = work_dir(spark, "stream-kmeans")
+    root = state or work_dir(spark, "stream-kmeans")
     seeds = _k10(spark, tables_dir)
     store = KeyedStore(spark, f"{root}/centres", ["cluster"], "state")
     state = {k: (tuple(c), 0.0) for k, c in seeds.items()}
     store.merge(_state_frame(spark, state), "seed", mode="replace")
-    pts = to_points(stream_table(spark, _table(tables_dir, "points")), "point_id", "features", DIM).points
+    pts = to_points(_in_order(spark, _table(tables_dir, "points"), "observed_at", root), "point_id", "features", DIM).points
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if store.applied(f"batch-{batch_id}"):

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 from tessera.operators import kmeans as K
 from tessera.plans import cluster as P
 

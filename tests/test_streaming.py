@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 from tessera.operators import text as T
 from tessera.plans import cluster as C
 from tessera.sources.store import KeyedStore
@@ -118,3 +118,28 @@ STREAM_CASES = [
 @pytest.mark.parametrize("name,job,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
 def test_stream_ends_at_the_batch_answer(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir).collect(), duck_rows(odd_dir, sql))
+
+
+def test_merge_runs_again_after_a_kill(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tessera-store-"), "counts")
+    store = KeyedStore(spark, path, ["word"])
+    store.merge(spark.createDataFrame([("a", 2)], "word string, n bigint"), "b0")
+    # What a killed merge leaves: a copy without its ledger row, and an unfinished ledger write.
+    os.makedirs(os.path.join(path, "v000001-dead", "_temporary", "0"))
+    os.makedirs(os.path.join(path, "ledger", "_temporary", "0"))
+    delta = spark.createDataFrame([("a", 1), ("b", 1)], "word string, n bigint")
+    assert store.merge(delta, "b1") and not store.merge(delta, "b1")
+    assert _counts(store.current().collect()) == {"a": 3, "b": 1}
+
+
+def test_watermark_drops_only_late_lines(spark, small):
+    every = {(r.window_start, r.word): r.n for r in ST.streaming_windowed_word_count(spark, small).collect()}
+    timely = {(r.window_start, r.word): r.n for r in ST.streaming_word_count_watermark(spark, small).collect()}
+    assert sum(timely.values()) < sum(every.values())
+    assert all(n <= every[k] for k, n in timely.items())
+
+
+def test_jobs_resume_from_their_state_folder(spark, small):
+    state = os.path.join(tempfile.mkdtemp(prefix="tessera-state-"), "s")
+    first = sorted(map(repr, ST.streaming_kmeans(spark, small, state=state).collect()))
+    assert sorted(map(repr, ST.streaming_kmeans(spark, small, state=state).collect())) == first
