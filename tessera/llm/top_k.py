@@ -3,7 +3,7 @@
 Vectors are cut into one, four and sixteen segments.  From the means and deviations of its segments
 follows how large an inner product (or how small a distance) can be at best: segment by segment,
 length times (product of means + product of deviations).  Candidates whose best case stays below
-the k-th score found so far drop out, coarse segments first; the rest are computed exactly.
+the k-th score of a part of the rows drop out, coarse segments first; the rest are computed exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tessera.session import work_dir
 
 SEGMENTS = (1, 4, 16)
 QUERY_ROWS, CANDIDATE_ROWS = 512, 8192
-_PAIRS_AT_ONCE = 1 << 17
+FLOOR_ROWS = 1024
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -32,27 +32,28 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack(out) if out else np.zeros((len(x), 1))
 
 
-def _exact(q: np.ndarray, c: np.ndarray, qi: np.ndarray, ci: np.ndarray) -> np.ndarray:
-    parts = [np.einsum("ij,ij->i", q[qi[k : k + _PAIRS_AT_ONCE]], c[ci[k : k + _PAIRS_AT_ONCE]]) for k in range(0, len(qi), _PAIRS_AT_ONCE)]
-    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+def _scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Exact inner products of integer rows, as doubles where these hold every possible sum exactly."""
+    largest = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * q.shape[1]
+    kind = np.float64 if largest < 2**53 else np.int64
+    return q.astype(kind) @ c.astype(kind).T
 
 
 def best_of_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each query, up to ``k`` best rows of a block: query ids, row ids, scores. Integer vectors."""
-    own = q_ids[:, None] == c_ids
-    alive, floor = ~own, np.full(len(q), -np.inf)
+    alive, floor = q_ids[:, None] != c_ids, np.full(len(q), -np.inf)
+    some = slice(0, max(FLOOR_ROWS, 2 * k))
+    if len(c[some]) > k:  # the k-th best of some rows: no lower score can be among the k best of all
+        floor = np.partition(np.where(alive[:, some], _scores(q, c[some]), -np.inf), -k, axis=1)[:, -k]
+    length = np.sqrt((q.astype(np.float64) ** 2).sum(1)), np.sqrt((c.astype(np.float64) ** 2).sum(1).max(initial=0))
+    least = (floor - 1e-9 * length[0] * length[1] - 1e-3)[:, None]  # leaves room for rounding in the bounds
     for segments in SEGMENTS:
-        bound = segment_statistics(q, segments) @ segment_statistics(c, segments).T
-        bound += 1e-9 * np.abs(bound) + 1e-3
-        bound[~alive] = -np.inf
-        if len(c) > k + 1:  # the exact scores of the most promising rows
-            guess = np.argpartition(-bound, k, axis=1)[:, :k]
-            score = _exact(q, c, np.repeat(np.arange(len(q)), k), guess.ravel()).reshape(len(q), k).astype(np.float64)
-            score[~np.take_along_axis(alive, guess, 1)] = -np.inf
-            floor = np.maximum(floor, score.min(1))
-            alive &= bound >= floor[:, None]
-    qi, ci = np.nonzero(alive)
-    score = _exact(q, c, qi, ci)
+        alive &= segment_statistics(q, segments) @ segment_statistics(c, segments).T >= least
+        left = alive.any(0)
+        c_ids, c, alive = c_ids[left], c[left], alive[:, left]
+    score = _scores(q, c)
+    qi, ci = np.nonzero(alive & (score >= floor[:, None]))
+    score = score[qi, ci].astype(np.int64)
     order = np.lexsort((c_ids[ci], -score, qi))
     qi, ci, score = qi[order], ci[order], score[order]
     first = np.searchsorted(qi, qi)
