@@ -1,8 +1,4 @@
-"""Vector expressions for clustering: validity checks and distances to fixed centres.
-
-Centres are small (k x d numbers) and are inlined as literals, so the distance to every
-centre is an ordinary arithmetic expression that whole-stage code generation compiles; no
-join, broadcast or Python runs per point.  Sums run left to right over coordinates.
+"""Vector checks and distances for clustering.
 
 Metrics: ``"manhattan"`` is the sum of absolute differences; ``"sqeuclidean"`` the sum of
 squared differences, without a square root.
@@ -17,10 +13,6 @@ from pyspark.sql import functions as F
 
 METRICS = ("manhattan", "sqeuclidean")
 
-# Largest number of inlined centre coordinates per expression; beyond it the plan would
-# grow unreasonably and callers must split the centres.
-MAX_INLINE_VALUES = 1 << 16
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,39 +39,6 @@ def check_metric(metric: str) -> None:
         raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
 
 
-def distance(features: Column | str, center: Sequence[float], metric: str) -> Column:
-    """Distance from ``features`` to one fixed centre.
-
-    Coordinates are read with ``get`` (null when out of range) rather than strict indexing:
-    the optimizer may evaluate a distance predicate next to the validity filter, and a
-    rejected short vector must then yield null instead of failing the query.
-    """
-    check_metric(metric)
-    f = _col(features)
-    total = None
-    for i, c in enumerate(center):
-        diff = F.get(f, i) - F.lit(float(c))
-        term = F.abs(diff) if metric == "manhattan" else diff * diff
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
-
-
-def nearest(features: Column | str, centers: Sequence[tuple[int, Sequence[float]]], metric: str) -> Column:
-    """Struct ``(distance, cluster)`` of the nearest centre; ties go to the lowest cluster id.
-
-    ``least`` over ``(distance, cluster)`` structs orders by distance, then by id.
-    """
-    if not centers:
-        raise ValueError("at least one centre is needed")
-    if sum(len(c) for _, c in centers) > MAX_INLINE_VALUES:
-        raise ValueError("too many centre coordinates to inline; split the centres")
-    options = [
-        F.struct(distance(features, center, metric).alias("distance"), F.lit(int(k)).alias("cluster"))
-        for k, center in sorted(centers, key=lambda kc: kc[0])
-    ]
-    return options[0] if len(options) == 1 else F.least(*options)
-
-
 def point_distance(a: Sequence[float], b: Sequence[float], metric: str) -> float:
     """The same metric on the driver, for the handful of centre-to-centre comparisons."""
     check_metric(metric)

@@ -17,8 +17,8 @@ NumPy over Arrow batches finds every point's nearest centre for every active run
 reduces the task's rows to one partial-sum row per run and cluster; a grouped sum merges
 those partials.  The centres change every round, so they travel with the task instead of
 being compiled into the plan.  Only the new centres (bounded by the seed sizes) reach the
-driver.  The single-step operators below (``assign``, ``distances``...) are plain column
-expressions instead, since they run once.
+driver.  The single-step operators below (``assign``, ``distances``...) use the same
+comparison, which takes centres in blocks and so works alike for any number of them.
 """
 
 from __future__ import annotations
@@ -26,12 +26,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.vectors import check_metric, distance, nearest, point_distance
+from tessera.functions.vectors import check_metric, point_distance
 
 STOPS = ("unchanged", "shift")
 MOVE_TOLERANCE = 1e-12
@@ -85,8 +87,10 @@ def moved(old: Sequence[float], new: Sequence[float], tol: float = MOVE_TOLERANC
     return any(abs(n - o) > tol * max(1.0, abs(o)) for o, n in zip(old, new))
 
 
-def _center_values(centers: Centers) -> list[tuple[int, tuple[float, ...]]]:
-    return sorted(centers.items())
+def _center_arrays(centers: Centers) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster ids in ascending order and their centres as a matrix."""
+    ids = np.array(sorted(centers), dtype=np.int32)
+    return ids, np.array([centers[int(k)] for k in ids], dtype=float)
 
 
 def _dim(points: DataFrame, runs: Sequence[KMeansRun]) -> int:
@@ -96,64 +100,59 @@ def _dim(points: DataFrame, runs: Sequence[KMeansRun]) -> int:
     raise ValueError("no centres given")
 
 
-def _nearest_kernel(block_values: int = 1 << 22):
-    """Build the NumPy nearest-centre kernel used inside tasks.
+def _kernels(cells: int = 1 << 20):
+    """Build the NumPy functions that compare rows with centres inside tasks.
 
-    The kernel is a nested function, so it (and every task body that closes over it) is
-    shipped to the executors by value and needs nothing from this package there.  For
-    each row it returns the index of the nearest centre and the distance: coordinates are
-    summed left to right, like the SQL form of the distance, so ties and distances agree
-    with it bit for bit, and ``argmin`` keeps the first (lowest-id) minimum.  Rows go
-    through in blocks of at most ``block_values`` row-centre-coordinate cells.
+    They are nested functions, so they (and every task body that closes over them) are
+    shipped to the executors by value and need nothing from this package there.  Centres are
+    taken in id order, in blocks of at most ``cells`` row-centre pairs, so memory does not
+    grow with the number of centres.  Coordinates are summed left to right, like the SQL
+    form of the distance, so distances and ties agree with it bit for bit.
     """
 
+    def matrix(column, dim):
+        return column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(-1, dim)
+
+    def blocks(x, centers, metric):
+        step = max(1, cells // max(1, len(x)))
+        for first in range(0, len(centers), step):
+            part = centers[first : first + step]
+            total = np.zeros((len(x), len(part)))
+            for i in range(part.shape[1]):
+                diff = x[:, i, None] - part[None, :, i]
+                total += np.abs(diff) if metric == "manhattan" else diff * diff
+            yield first, total
+
     def nearest(x, centers, metric):
-        import numpy as np
-
-        k, dim = centers.shape
-        step = max(1, block_values // max(1, k * dim))
-        best = np.empty(len(x), dtype=np.int64)
-        dist = np.empty(len(x))
-        for lo in range(0, len(x), step):
-            xb = x[lo : lo + step]
-            diff = xb[:, None, :] - centers[None, :, :]
-            terms = np.abs(diff) if metric == "manhattan" else diff * diff
-            d = terms[:, :, 0].copy()
-            for i in range(1, dim):
-                d += terms[:, :, i]
+        best, dist = np.zeros(len(x), dtype=np.int64), np.full(len(x), np.inf)
+        for first, d in blocks(x, centers, metric):
             b = d.argmin(axis=1)
-            best[lo : lo + step] = b
-            dist[lo : lo + step] = d[np.arange(len(xb)), b]
+            least = d[np.arange(len(x)), b]
+            closer = least < dist  # a tie stays with the earlier block, so with the lower id
+            best[closer], dist[closer] = first + b[closer], least[closer]
         return best, dist
 
-    return nearest
+    return matrix, blocks, nearest
 
 
 def _partial_sums(payload, dim: int, with_means: bool):
-    """``mapInPandas`` body: per batch, one row of partial sums per (run, cluster)."""
-    nearest = _nearest_kernel()
+    """``mapInArrow`` body: one row of partial sums per task, run and cluster."""
+    matrix, _, nearest = _kernels()
 
     def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float, copy=False)
-            out = []
-            for idx, metric, ids, centers in payload:
-                k = len(ids)
+        totals = [np.zeros((len(ids), dim + 2)) for _, _, ids, _ in payload]
+        for batch in batches:
+            x = matrix(batch.column("features"), dim)
+            for total, (_, metric, ids, centers) in zip(totals, payload):
                 best, d = nearest(x, centers, metric)
-                n = np.bincount(best, minlength=k)
-                frame = {"run": idx, "n": n, "cost": np.bincount(best, weights=d, minlength=k)}
-                for i in range(dim):
-                    frame[f"s{i}"] = np.bincount(best, weights=x[:, i], minlength=k) if with_means else np.zeros(k)
-                hit = np.nonzero(n)[0]
-                part = pd.DataFrame({key: (v[hit] if isinstance(v, np.ndarray) else v) for key, v in frame.items()})
-                part.insert(1, "cluster", ids[hit])
-                out.append(part)
-            yield pd.concat(out, ignore_index=True)
+                sums = [None, d, *(x.T if with_means else ())]
+                for i, weights in enumerate(sums):
+                    total[:, i] += np.bincount(best, weights=weights, minlength=len(ids))
+        names = ["run", "cluster", "n", "cost", *(f"s{i}" for i in range(dim))]
+        for total, (idx, _, ids, _) in zip(totals, payload):
+            hit = np.nonzero(total[:, 0])[0]
+            first = [np.full(len(hit), idx, np.int32), ids[hit], total[hit, 0].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*first, *total[hit, 1:].T)], names)
 
     return run
 
@@ -168,15 +167,13 @@ def assignment_pass(
     with the task, so nothing is recompiled between rounds), and a grouped sum merges the
     partials.  Only ``runs x k`` rows reach the driver.
     """
-    import numpy as np
-
     payload = []
     for idx, run, centers in runs:
         ids = np.array(sorted(centers), dtype=np.int32)
         mat = np.array([centers[int(k)] for k in ids], dtype=float).reshape(len(ids), dim)
         payload.append((idx, run.metric, ids, mat))
     schema = "run int, cluster int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(dim))
-    partial = points.select("features").mapInPandas(_partial_sums(payload, dim, with_means), schema)
+    partial = points.select("features").mapInArrow(_partial_sums(payload, dim, with_means), schema)
     merged = partial.groupBy("run", "cluster").agg(
         F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]
     )
@@ -284,61 +281,26 @@ def kmeans(
 # --- single steps, as DataFrame operators ---------------------------------------------
 
 
-# Above this many inlined centre coordinates, labelling runs as NumPy over Arrow batches:
-# larger literal expressions exceed the JVM's generated-method size limit.
-INLINE_LABEL_VALUES = 96
-
-
-def _label_batches(payload):
-    """``mapInPandas`` body: every input row once per centre set, with cluster and distance."""
-    nearest = _nearest_kernel()
+def _label(points: DataFrame, sets: dict[object, Centers], metric: str) -> DataFrame:
+    """Points with ``_set``, ``cluster`` and ``distance``, once for every centre set."""
+    payload = [(str(key), *_center_arrays(centers)) for key, centers in sorted(sets.items())]
+    matrix, _, nearest = _kernels()
 
     def run(batches):
-        import numpy as np
-
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float, copy=False)
-            for key, metric, ids, centers in payload:
-                best, dist = nearest(x, centers, metric)
-                out = pdf.copy()
-                out["_set"] = key
-                out["cluster"] = ids[best].astype(np.int32)
-                out["distance"] = dist
-                yield out
-
-    return run
+        for batch in batches:
+            for key, ids, centers in payload:
+                best, dist = nearest(matrix(batch.column("features"), centers.shape[1]), centers, metric)
+                added = [pa.array([key] * len(best), pa.string()), pa.array(ids[best]), pa.array(dist)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "_set", "cluster", "distance"])
 
-
-def _label(points: DataFrame, sets: dict[object, Centers], metric: str) -> DataFrame:
-    """Points with ``_set``, ``cluster`` and ``distance`` for every centre set (NumPy path)."""
-    import numpy as np
-
-    dim = len(next(iter(next(iter(sets.values())).values())))
-    payload = []
-    for key, centers in sorted(sets.items()):
-        ids = np.array(sorted(centers), dtype=np.int32)
-        payload.append((str(key), metric, ids, np.array([centers[int(k)] for k in ids], dtype=float).reshape(len(ids), dim)))
-    schema = T.StructType(
-        [*points.schema.fields, T.StructField("_set", T.StringType()), T.StructField("cluster", T.IntegerType()),
-         T.StructField("distance", T.DoubleType())]
-    )
-    return points.mapInPandas(_label_batches(payload), schema)
+    added = [T.StructField("_set", T.StringType()), T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())]
+    return points.mapInArrow(run, T.StructType([*points.schema.fields, *added]))
 
 
 def assign(points: DataFrame, centers: Centers, metric: str) -> DataFrame:
-    """Points with their nearest centre: adds ``cluster int`` and ``distance double``.
-
-    Small centre sets are inlined column expressions (whole-stage codegen); larger ones use
-    the batched NumPy labeller, which gives the same values.
-    """
-    if sum(len(c) for c in centers.values()) > INLINE_LABEL_VALUES:
-        return _label(points, {"_": centers}, metric).drop("_set")
-    best = nearest("features", _center_values(centers), metric)
-    return points.withColumn("_best", best).select(
-        *[c for c in points.columns], F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance")
-    )
+    """Points with their nearest centre: adds ``cluster int`` and ``distance double``."""
+    check_metric(metric)
+    return _label(points, {"_": centers}, metric).drop("_set")
 
 
 def assign_sets(points: DataFrame, sets: dict[object, Centers], metric: str, key: str = "centroid_set") -> DataFrame:
@@ -355,11 +317,19 @@ def assign_sets(points: DataFrame, sets: dict[object, Centers], metric: str, key
 
 def distances(points: DataFrame, centers: Centers, metric: str) -> DataFrame:
     """``(id, cluster, distance)`` for every point and centre (the result is all pairs)."""
-    pairs = [
-        F.struct(F.lit(k).alias("cluster"), distance("features", c, metric).alias("distance"))
-        for k, c in _center_values(centers)
-    ]
-    return points.select("id", F.explode(F.array(*pairs)).alias("d")).select("id", "d.cluster", "d.distance")
+    check_metric(metric)
+    ids, values = _center_arrays(centers)
+    matrix, blocks, _ = _kernels()
+
+    def run(batches):
+        for batch in batches:
+            for first, d in blocks(matrix(batch.column("features"), values.shape[1]), values, metric):
+                rows, k = d.shape
+                columns = [batch.column("id").take(pa.array(np.repeat(np.arange(rows), k))), pa.array(np.tile(ids[first : first + k], rows)), pa.array(d.ravel())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "cluster", "distance"])
+
+    added = [T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())]
+    return points.select("id", "features").mapInArrow(run, T.StructType([points.schema["id"], *added]))
 
 
 def update_centroids(assigned: DataFrame, dim: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -411,16 +381,13 @@ def count_moved(old: DataFrame, new: DataFrame, dim: int, keys: Sequence[str] =
     )
 
 
-def with_centroid(assigned: DataFrame, centers: Centers) -> DataFrame:
-    """Every assigned point beside its cluster's centre (``center`` column).
+def with_centroid(assigned: DataFrame, centroids: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every assigned point beside its cluster's centre from ``centroids (*keys, cluster, center)``.
 
-    The centres are a literal map, so the lookup needs no join or shuffle.
+    A plain join: Spark broadcasts the centroids while they are below its size threshold.
     """
-    items = _center_values(centers)
-    lookup = F.create_map(
-        *[x for k, c in items for x in (F.lit(k), F.array(*[F.lit(float(v)) for v in c]))]
-    )
-    return assigned.withColumn("center", lookup[F.col("cluster")])
+    on = [*keys, "cluster"]
+    return assigned.join(centroids.select(*on, "center"), on, "left").select(*assigned.columns, "center")
 
 
 def members(assigned: DataFrame, cluster: int) -> DataFrame:

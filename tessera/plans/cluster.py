@@ -42,7 +42,7 @@ def valid_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seed_sets(spark: SparkSession, tables_dir: str) -> dict[str, K.Centers]:
-    """Every seed set as ``{centroid_set: {cluster: center}}`` (small, size-checked)."""
+    """Every seed set as ``{centroid_set: {cluster: center}}`` (a fixed, small table)."""
     return collect_centers(read_table(spark, tables_dir, "start_centroids"), ["centroid_set"])
 
 
@@ -240,7 +240,7 @@ def points_with_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     centers = seed_sets(spark, tables_dir)["k10"]
     assigned = K.assign(valid_points(spark, tables_dir).select("id", "features"), centers, "manhattan")
     new = collect_centers(K.update_centroids(assigned, DIM))
-    return K.with_centroid(assigned, new).select(F.col("id").alias("point_id"), "features", "cluster", "center")
+    return K.with_centroid(assigned, centers_frame(spark, new)).select(F.col("id").alias("point_id"), "features", "cluster", "center")
 
 
 POINTS_WITH_CENTROID_SQL = (
@@ -252,14 +252,11 @@ SELECT a.point_id, a.features, a.cluster, n.center FROM a JOIN n USING (cluster)
 
 def kmeans_metric_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows whose nearest k10 seed differs between L1 and squared Euclidean distance."""
-    from tessera.functions.vectors import nearest
-
-    centers = sorted(seed_sets(spark, tables_dir)["k10"].items())
+    centers = seed_sets(spark, tables_dir)["k10"]
     pts = valid_points(spark, tables_dir).select("id", "features")
-    both = pts.select(
-        F.col("id").alias("point_id"),
-        nearest("features", centers, "manhattan").getField("cluster").alias("cluster_l1"),
-        nearest("features", centers, "sqeuclidean").getField("cluster").alias("cluster_l2"),
+    first = K.assign(pts, centers, "manhattan").select("id", "features", F.col("cluster").alias("cluster_l1"))
+    both = K.assign(first, centers, "sqeuclidean").select(
+        F.col("id").alias("point_id"), "cluster_l1", F.col("cluster").alias("cluster_l2")
     )
     return both.where(F.col("cluster_l1") != F.col("cluster_l2"))
 
@@ -355,17 +352,10 @@ def kmeans_manhattan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         for run, _old, new in updates:
             current[run.key] = new
         store(current, f"{root}/centroids")
-        frames = []
-        for run, old, new in updates:
-            if not new:
-                continue
-            assigned = K.assign(pts, old, "manhattan")
-            frames.append(K.with_centroid(assigned, new).withColumn("centroid_set", F.lit(run.key)))
-        if frames:
-            out = frames[0]
-            for f in frames[1:]:
-                out = out.unionByName(f)
-            out.write.mode("errorifexists").parquet(f"{root}/points/iter{t:03d}")
+        labelled = K.assign_sets(pts, {run.key: old for run, old, new in updates if new}, "manhattan")
+        K.with_centroid(labelled, load_centroids(spark, f"{root}/centroids"), ["centroid_set"]).write.mode(
+            "errorifexists"
+        ).parquet(f"{root}/points/iter{t:03d}")
 
     try:
         results = K.fit(pts, _runs(sets, "manhattan"), on_round=after_round)

@@ -9,14 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import vector_problem
 
-# Largest centroid table (clusters x coordinates) brought to the driver as literals.
-MAX_CENTROID_VALUES = 1 << 20
-
 
 class PointSet(NamedTuple):
     points: DataFrame  # id, features, plus any kept columns
@@ -71,15 +69,11 @@ def collect_centers(centroids: DataFrame, key_cols: Sequence[str] = ()) -> dict:
     """Bring a bounded centroid table to the driver.
 
     Returns ``{cluster: center}``, or ``{key: {cluster: center}}`` when ``key_cols`` names
-    the set column(s).  Refuses tables larger than :data:`MAX_CENTROID_VALUES` numbers, so
-    a mistaken input cannot flood the driver.
+    the set column(s).  A centroid table holds as many rows as clusters were asked for,
+    however many points there are.
     """
-    sized = centroids.select(*key_cols, "cluster", "center")
-    n = sized.agg(F.coalesce(F.sum(F.size("center")), F.lit(0))).first()[0]
-    if n > MAX_CENTROID_VALUES:
-        raise ValueError(f"centroid table holds {n} values, more than {MAX_CENTROID_VALUES}")
     out: dict = {}
-    for row in sized.collect():
+    for row in centroids.select(*key_cols, "cluster", "center").collect():
         center = tuple(float(v) for v in row["center"])
         if key_cols:
             key = row[key_cols[0]] if len(key_cols) == 1 else tuple(row[c] for c in key_cols)
@@ -91,5 +85,6 @@ def collect_centers(centroids: DataFrame, key_cols: Sequence[str] = ()) -> dict:
 
 def centers_frame(spark: SparkSession, centers: dict[int, Sequence[float]]) -> DataFrame:
     """A small centroid table ``(cluster, center)`` from driver-side centres."""
-    rows = [(int(k), [float(v) for v in c]) for k, c in sorted(centers.items())]
-    return spark.createDataFrame(rows, "cluster int, center array<double>")
+    ids = sorted(centers)
+    values = pa.array([[float(v) for v in centers[k]] for k in ids], pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"cluster": pa.array(ids, pa.int32()), "center": values}))

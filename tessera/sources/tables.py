@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+SCAN_PARTITIONS = "spark.tessera.scanPartitions"
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load ``{tables_dir}/{name}.parquet``; column pruning and filters reach the scan.
 
-    A table stored as very few files or row groups scans as very few tasks.  With
-    ``spread``, such a scan is followed by a round-robin repartition to the cluster's default
-    parallelism so tokenizing, parsing and per-round work use every core; projections and
-    filters are still pushed below it into the scan.  Tables that already scan as at least
-    that many partitions (any large table) are returned untouched.
+    Tables are read as they are stored.  Where they are stored as very few files or row groups,
+    and so scan as very few tasks, the session setting ``spark.tessera.scanPartitions`` deals the
+    rows to that many partitions after the scan.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -200,3 +200,31 @@ def test_bad_vectors_are_quarantined(spark):
     assert {r.id: r.reason for r in ps.rejected.collect()} == {
         0: "null_vector", 1: "wrong_length", 2: "null_element", 3: "not_finite", 4: "not_finite"
     }
+
+
+@pytest.mark.parametrize("metric", ["manhattan", "sqeuclidean"])
+def test_centre_blocks_do_not_change_the_nearest_centre(metric):
+    rng = np.random.default_rng(3)
+    x, centers = rng.integers(0, 4, (50, 3)).astype(float), rng.integers(0, 4, (40, 3)).astype(float)  # many ties
+    whole, blocks = (K._kernels(cells)[2](x, centers, metric) for cells in (1 << 20, 350))
+    assert (whole[0] == blocks[0]).all() and (whole[1] == blocks[1]).all()
+
+
+def test_very_many_centres_are_accepted(spark, nine):
+    from tessera.sources.points import centers_frame, collect_centers
+
+    centers = {k: (float(k), 0.0) for k in range(600_000)}
+    assert collect_centers(centers_frame(spark, centers)) == centers
+    got = {r.id: r.cluster for r in K.assign(nine.coalesce(1), centers, "manhattan").collect()}
+    assert got == {i: max(0, int(v[0])) for i, v in NINE}
+
+
+def test_each_manhattan_round_stores_points_beside_their_new_centre(spark, odd_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(P, "work_dir", lambda spark, name: f"{tmp_path}/{name}")
+    P.kmeans_manhattan_job(spark, odd_dir)
+    x, seeds = _valid_matrix(odd_dir), _seed_sets(odd_dir)["k4"]
+    first = brute_kmeans(x, seeds, "manhattan", max_iter=1)[0]
+    rows = spark.read.parquet(f"{tmp_path}/kmeans-manhattan/points/iter001").where("centroid_set = 'k4'").collect()
+    assert len(rows) == len(x)
+    for r in rows:
+        assert np.allclose(r.center, first[r.cluster], rtol=1e-9)

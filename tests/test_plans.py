@@ -75,9 +75,9 @@ def test_iterative_assignment_needs_no_shuffle_of_points(spark, small):
     pts = C.valid_points(spark, small).select("features")
     seeds = C.seed_sets(spark, small)["k4"]
     schema = "run int, cluster int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(8))
-    df = pts.mapInPandas(K._partial_sums([(0, "sqeuclidean", *_ids(seeds))], 8, True), schema)
+    df = pts.mapInArrow(K._partial_sums([(0, "sqeuclidean", *_ids(seeds))], 8, True), schema)
     plan = _plan(df.groupBy("run", "cluster").agg(F.sum("n")))
-    above, below = plan.split("MapInPandas", 1)
+    above, below = plan.split("MapInArrow", 1)
     # Points are never hash-shuffled; the one hash exchange moves per-task partial sums.
     assert "hashpartitioning" not in below
     assert above.count("hashpartitioning(run") == 1
