@@ -79,22 +79,23 @@ def sum_inbound(contribs: DataFrame) -> DataFrame:
     return contribs.groupBy(F.col("dst").alias("page")).agg(F.sum("share").alias("inbound"))
 
 
-def attach_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Inner join of edges with their source's rank; edges from unranked pages vanish."""
-    return edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src", "inner")
+def attach_ranks(graph: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(src, pos, dst, rank)``: edges with their source's rank; edges from unranked pages vanish.
+
+    Ranks join the link lists, which are exploded afterwards, so no single edge is shuffled.
+    """
+    ranked = graph.select("page", "links").join(ranks.select("page", "rank"), "page")
+    edges = ranked.select(F.col("page").alias("src"), "rank", F.posexplode("links").alias("pos", "dst"))
+    return edges.select("src", F.col("pos").cast("int").alias("pos"), "dst", "rank")
 
 
 def merge_inbound(graph: DataFrame, inbound: DataFrame) -> DataFrame:
     """Full outer join of link lists and received rank: ``(page, links, inbound)``.
 
     A target without a row of its own gets no links; a page that received nothing gets 0.0.
-    Vertices that appear only as link targets but receive nothing (possible only when their
-    senders hold no rank) are added from :func:`vertices`.
+    ``inbound`` is the sum of this graph's :func:`contributions`, which has every link target.
     """
-    everyone = vertices(graph)
-    lists = everyone.join(graph.select("page", "links"), "page", "left")
-    merged = lists.join(inbound, "page", "left")
-    return merged.select(
+    return graph.select("page", "links").join(inbound, "page", "full").select(
         "page",
         F.coalesce(F.col("links"), F.array().cast(graph.schema["links"].dataType)).alias("links"),
         F.coalesce(F.col("inbound"), F.lit(0.0)).alias("inbound"),

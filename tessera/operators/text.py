@@ -109,16 +109,13 @@ def mode_difference(df: DataFrame, text_col: str = "line") -> DataFrame:
 def token_totals(df: DataFrame, text_col: str = "line") -> DataFrame:
     """Whole-table totals for both tokenizations in one row.
 
-    ``rows, null_lines, ws_tokens, ws_distinct, sp_tokens, sp_distinct, sp_empty``.  Token
-    totals come from array sizes in a single pass; distinct counts from one grouped
-    aggregation over ``(mode, word)``.
+    ``rows, null_lines, ws_tokens, ws_distinct, sp_tokens, sp_distinct, sp_empty``.  Lines are
+    tokenized once: totals and distinct counts both come from the counts by ``(mode, word)``.
     """
     t = F.col(text_col)
     row_totals = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(t.isNull()).alias("null_lines"),
-        F.coalesce(F.sum(F.size(whitespace_tokens(t))), F.lit(0)).cast("bigint").alias("ws_tokens"),
-        F.coalesce(F.sum(F.size(space_tokens(t))), F.lit(0)).cast("bigint").alias("sp_tokens"),
     )
     pairs = (
         df.select(
@@ -133,12 +130,13 @@ def token_totals(df: DataFrame, text_col: str = "line") -> DataFrame:
         .groupBy("mode", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    tokens = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
     distinct = pairs.agg(
+        tokens(F.col("mode") == "ws").alias("ws_tokens"),
+        tokens(F.col("mode") == "sp").alias("sp_tokens"),
         F.count_if(F.col("mode") == "ws").alias("ws_distinct"),
         F.count_if(F.col("mode") == "sp").alias("sp_distinct"),
-        F.coalesce(F.sum(F.when((F.col("mode") == "sp") & (F.col("word") == ""), F.col("n"))), F.lit(0))
-        .cast("bigint")
-        .alias("sp_empty"),
+        tokens((F.col("mode") == "sp") & (F.col("word") == "")).alias("sp_empty"),
     )
     both = row_totals.unionByName(distinct, allowMissingColumns=True)
     names = ["rows", "null_lines", "ws_tokens", "ws_distinct", "sp_tokens", "sp_distinct", "sp_empty"]
@@ -148,24 +146,22 @@ def token_totals(df: DataFrame, text_col: str = "line") -> DataFrame:
 def file_token_stats(df: DataFrame, file_col: str = "file_path", text_col: str = "line") -> DataFrame:
     """Per file: ``lines, null_lines, tokens, distinct_words``.
 
-    Line and token totals come from one pass over the rows; distinct words from counting the
-    ``(file, word)`` groups, so the hot file's words are spread over all reducers.
+    Tokens and distinct words both come from the counts by ``(file, word)``, so the hot file's words are spread over all reducers.
     """
     t = F.col(text_col)
     per_file = df.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(t.isNull()).alias("null_lines"),
-        F.coalesce(F.sum(F.size(whitespace_tokens(t))), F.lit(0)).cast("bigint").alias("tokens"),
     )
     distinct = (
         word_count_by(df, [file_col], text_col)
         .groupBy(file_col)
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+        .agg(F.count(F.lit(1)).alias("distinct_words"), F.sum("n").alias("tokens"))
     )
     return per_file.join(distinct, file_col, "left").select(
         file_col,
         "lines",
         "null_lines",
-        "tokens",
+        F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.col("distinct_words"), F.lit(0)).cast("bigint").alias("distinct_words"),
     )

@@ -161,7 +161,7 @@ def links_join_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edge with its source's drop-mode round-one rank; unranked sources' edges vanish."""
     g = link_graph(spark, tables_dir)
     ranks = G.sum_inbound(G.contributions(g)).select("page", G.damped(F.col("inbound"), DAMPING).alias("rank"))
-    return G.attach_ranks(G.to_edges(g), ranks).select("src", "pos", "dst", "rank")
+    return G.attach_ranks(g, ranks)
 
 
 LINKS_JOIN_RANKS_SQL = f"""
@@ -332,9 +332,12 @@ _LI_PAGES = f"SELECT DISTINCT src AS page, 0.25::DOUBLE AS rank FROM ({_LI_EDGES
 
 
 def _lineitem_rank(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    edges = lineitem_edges(spark, tables_dir)
+    edges = lineitem_edges(spark, tables_dir).persist()  # start pages, degrees and links all come from it
     pages = edges.select(F.col("src").alias("page")).distinct().withColumn("rank", F.lit(0.25))
-    return PR.pagerank(pages, edges, iterations=ROUNDS, damping=DAMPING, mode=mode).ranks
+    try:
+        return PR.pagerank(pages, edges, iterations=ROUNDS, damping=DAMPING, mode=mode).ranks
+    finally:
+        edges.unpersist()
 
 
 def lineitem_pagerank_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,7 +407,7 @@ def pagerank_keep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in range(1, ROUNDS + 1):
         out = f"{root}/iter{t:02d}"
         write_adjacency(PR.step(graph, DAMPING), out)
-        previous, graph = graph, read_adjacency(spark, out, "tab").graph.persist()
+        previous, graph = graph, read_adjacency(spark, out, "tab", unique=True).graph.persist()
         previous.unpersist()
     return graph.select("page", "rank")
 
