@@ -6,7 +6,8 @@ sums, so every spelling comes up as often as its probability says.  Draws depend
 key and the word's place, so a text always gets the same pieces, on any machine.
 
 A word is a run of spaces and what follows up to the next space or line break.  The lattices of all
-distinct words of a batch are built together, and so are all draws.
+new words of a batch are built together and kept for later batches; all draws are made together.
+Shares are whole numbers, so the words that happen to be built together do not change a draw.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,18 @@ from tessera.llm.text import mix, small_batches
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
+#: Bits of a share: the ways into a place share out 2 ** _SHARE.
+_SHARE = 24
+#: Ways between places that are kept from one batch to the next; beyond that the lattices start anew.
+_KEPT_WAYS = 1 << 22
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = n = len(self)
+        return n
 
 
 class PieceSampler:
@@ -54,14 +68,25 @@ class PieceSampler:
             raise ValueError("the vocabulary can't spell every text: it has no piece for each byte")
         pieces.sort()
         self.hashes, self.ids, self.weights = (np.array(x, t) for x, t in zip(zip(*pieces), (np.uint64, np.int64, np.float64)))
-        self.maybe = np.zeros(1 << 22, bool)  # spares most strings that are no piece the search
+        # Maps of hashed strings: which may be a piece, and which may begin a longer one.
+        self.maybe, self.begins = np.zeros(1 << 22, bool), np.zeros(1 << 22, bool)
         self.maybe[self.hashes >> np.uint64(42)] = True
+        for piece in (b.decode("utf-8", "replace") for b in self.bytes_):
+            h = 0
+            for c in piece[:-1]:
+                h = self._hash(c, h)
+                self.begins[h >> 42] = True
         self.longest = max(len(b.decode("utf-8", "replace")) for b in self.bytes_)
         self.rare = -sharpness * 4 * math.log(len(self.bytes_))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number = _Numbers()
+        self.start, self.end, self.reach, self.piece, self.back = (np.zeros(0, np.int64) for _ in range(5))
 
     @staticmethod
-    def _hash(piece: str) -> int:
-        h = 0
+    def _hash(piece: str, h: int = 0) -> int:
+        """The hash of a string that follows one with the hash ``h``."""
         for c in piece:
             h = (h * int(_FACTOR) + ord(c) + 1) % 2**64
         return h
@@ -75,7 +100,8 @@ class PieceSampler:
             fits = left[at] >= length
             at = at[fits]
             h = h[fits] * _FACTOR + code[at + length - 1] + np.uint64(1)
-            likely = np.flatnonzero(self.maybe[h >> np.uint64(42)])
+            slot = h >> np.uint64(42)
+            likely = np.flatnonzero(self.maybe[slot])
             known = np.minimum(np.searchsorted(self.hashes, h[likely]), len(self.hashes) - 1)
             same = self.hashes[known] == h[likely]
             found, known = likely[same], known[same]
@@ -84,9 +110,20 @@ class PieceSampler:
                 hit = np.zeros(len(at), bool)
                 hit[found] = True
                 yield at[~hit], 1, -code[at[~hit]].astype(np.int64) - 1, np.full(int((~hit).sum()), self.rare)
+            longer = self.begins[slot]
+            at, h = at[longer], h[longer]
 
-    def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The place where each word ends, and for all ways into all places: running share, piece, place before.
+    def _learn(self, words: list[str]) -> None:
+        """Add the lattices of new words."""
+        first = self.end[-1] + 1 if len(self.end) else 0
+        start, end, reach, piece, back = self._lattice(words)
+        new = start + first, end + first, reach + (first << _SHARE), piece, back + first
+        self.start, self.end, self.reach, self.piece, self.back = (
+            np.concatenate(x) for x in zip((self.start, self.end, self.reach, self.piece, self.back), new)
+        )
+
+    def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word starts and ends, and for all ways into all places: running share, piece, place before.
 
         Places are numbered through all words.  The shares of a place lie between its number and the next.
         """
@@ -96,49 +133,52 @@ class PieceSampler:
         depth = place - np.repeat(root, size)
         found = [(place[at], place[at] + n, depth[at] + n, piece, weight) for at, n, piece, weight in self._ways(words, size)]
         start, end, level, piece, weight = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((end, level))
+        order = np.argsort(end, kind="stable")
         start, end, level, piece, weight = (x[order] for x in (start, end, level, piece, weight))
-        total, reach = np.zeros(int(size.sum()) + len(words)), np.zeros(len(end))
-        bounds = np.flatnonzero(np.diff(level, prepend=0, append=level[-1] + 1 if len(level) else 1))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            sums, here = total[start[a:b]] + weight[a:b], end[a:b]
+        by_level = np.argsort(level.astype(np.min_scalar_type(int(level.max(initial=0)))), kind="stable")
+        total, reach = np.zeros(int(size.sum()) + len(words)), np.zeros(len(end), np.int64)
+        for ways in np.split(by_level, np.cumsum(np.bincount(level, minlength=1))[:-1])[1:]:
+            sums, here = total[start[ways]] + weight[ways], end[ways]
             first = np.flatnonzero(np.diff(here, prepend=-1))
-            count = np.diff(first, append=b - a)
+            count = np.diff(first, append=len(ways))
             most = np.maximum.reduceat(sums, first)
             chance = np.exp(sums - np.repeat(most, count))
             whole = np.add.reduceat(chance, first)
             total[here[first]] = most + np.log(whole)
-            running = np.cumsum(chance / np.repeat(whole, count)) - np.repeat(np.arange(len(first)), count)
-            running[first + count - 1] = 1.0
-            reach[a:b] = here + running
-        order = np.argsort(end, kind="stable")
-        return root + size, reach[order], piece[order], start[order]
+            share = np.rint(chance / np.repeat(whole, count) * 2**_SHARE).astype(np.int64)
+            running = np.cumsum(share)
+            running -= np.repeat(running[first] - share[first], count)
+            running[first + count - 1] = 2**_SHARE
+            reach[ways] = (here << _SHARE) + np.minimum(running, 2**_SHARE)
+        return root, root + size, reach, piece, start
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Piece ids of each text, drawn by its key."""
         if not texts:
             return []
         split = [_WORDS.findall(" " + t) for t in texts]
-        number = {w: k for k, w in enumerate(dict.fromkeys(w for words in split for w in words))}
-        end, reach, piece, back = self._lattice(list(number))
-        length = np.array([len(w) for w in number], np.int64)
         sizes = [len(words) for words in split]
-        word = np.fromiter((number[w] for words in split for w in words), np.int64, sum(sizes))
+        if len(self.reach) > _KEPT_WAYS:
+            self._forget()
+        known = len(self.number)
+        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, sum(sizes))
+        if len(self.number) > known:
+            self._learn(list(islice(self.number, known, None)))
         place = np.concatenate([np.arange(n, dtype=np.uint64) for n in sizes])
         seed = mix(np.repeat(mix(np.array(keys, np.int64).view(np.uint64)), sizes) + place * _FACTOR)
-        drawn, pieces = self._draw(end[word], end[word] - length[word], seed, reach, piece, back)
+        drawn, pieces = self._draw(self.end[word], self.start[word], seed)
         return self._spelled(drawn, np.cumsum([0, *sizes]), pieces)
 
-    def _draw(self, node: np.ndarray, start: np.ndarray, seed: np.ndarray, reach: np.ndarray, piece: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _draw(self, node: np.ndarray, start: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk all words back from their ends at once: where each word's pieces begin, and the pieces."""
         count, steps = np.zeros(len(node), np.int64), []
         open_ = np.argsort(node)  # equal words side by side: their ways lie close together in memory
         while len(open_):
-            chance = (mix(seed[open_] + np.uint64(len(steps) + 1)) >> np.uint64(40)).astype(np.float64) / 2**24
-            way = np.searchsorted(reach, node[open_] + chance, "right")
-            steps.append((open_, piece[way]))
+            chance = (mix(seed[open_] + np.uint64(len(steps) + 1)) >> np.uint64(64 - _SHARE)).astype(np.int64)
+            way = np.searchsorted(self.reach, (node[open_] << _SHARE) + chance, "right")
+            steps.append((open_, self.piece[way]))
             count[open_] += 1
-            node[open_] = back[way]
+            node[open_] = self.back[way]
             open_ = open_[node[open_] > start[open_]]
         begin = np.concatenate([[0], np.cumsum(count)])
         out = np.zeros(begin[-1], np.int64)
