@@ -69,6 +69,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert N.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unlike_texts_under_one_id_all_stay(spark):
+    own = [" ".join(f"{name}{j}" for j in range(40)) for name in "abcd"]
+    rows = [(1, own[0]), (1, own[1]), (1, own[1] + " end"), (1, own[2]), (7, own[2]), (8, own[1]), (9, own[3]), (1, None), (1, "")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, (r.text or "-").split()[0]) for r in N.drop_near_duplicates(docs, width=4).collect()]
+    assert sorted(kept) == [(1, "-"), (1, "-"), (1, "a0"), (1, "b0"), (1, "c0"), (9, "d0")]
+    judged = {(r.doc_id, r.component_id, r.kept) for r in N.near_duplicates(docs, width=4).collect()}
+    assert judged == {(1, 1, True), (7, 1, False), (8, 1, False), (9, 9, True)}
+
+
 def test_words_encode_as_whole_texts_do():
     encoder, pick = Encoder(read_tokenizer(tokenizer_file())), random.Random(2)
     texts = ["".join(pick.choice("aébZ  \n\t.,'s!_1٣ß中🎉 　\x1c") for _ in range(pick.randrange(30))) for _ in range(3000)]
