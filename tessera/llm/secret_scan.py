@@ -32,6 +32,17 @@ class SecretRule:
     group: int = 0
 
 
+_LABEL = r"[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+_BREAK = r"(?:\r?\n|\\r\\n|\\n)"  # of a line, also as escaped in a string literal
+_HEADER = rf"(?:\s+[A-Za-z-]+:[^\n\\]{{0,200}}?(?=\s[A-Za-z0-9+/=]{{40}})|{_BREAK}+[\t\x20]*[A-Za-z-]+:[^\n\\]*)"
+_GAP = r"""(?:\\[nrt]|\+(?=\s)|[\s\\"'`,>|#*])*+"""
+_LINE = rf"""(?:{_GAP}[A-Za-z0-9+/=]{{16,}}|{_BREAK}[\t\x20>|#*]*[A-Za-z0-9+/=]+(?=[\t\x20]*(?:[\r\n\\"']|\Z)))"""
+#: A private key up to its END line or, if that is missing, over the headers and base64 that follow.
+PRIVATE_KEY = (
+    rf"-----BEGIN\x20{_LABEL}(?:[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END\x20{_LABEL}"
+    rf"|{_HEADER}*+(?:{_LINE}++(?:{_GAP}(?=[A-Za-z]*[0-9+/=])[A-Za-z0-9+/=]+){{0,2}})?)"
+)
+
 #: Kinds in their order for spans that start together.  The first three are always reported.
 RULES = (
     SecretRule("assign", r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
@@ -41,7 +52,7 @@ RULES = (
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
 )
 
 #: A condition: any of these sets of trigrams is present in full.  None: nothing follows.

@@ -5,6 +5,7 @@ All texts, credentials included, are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections import Counter
@@ -98,6 +99,27 @@ def test_redaction_keeps_the_rest_of_the_text(spark):
     assert [(r.text, r.n_chars) for r in S.redact_secrets(docs).orderBy("doc_id").collect()] == [("é [assign] z", 12), (None, None)]
 
 
+def test_nothing_of_a_private_key_survives_redaction(spark):
+    # Made-up keys for the test: random bytes between the usual lines.
+    body = base64.b64encode(random.Random(3).randbytes(200)).decode()
+    lines = [body[k : k + 64] for k in range(0, len(body), 64)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D4E5F60718293A4B5C6D7E8F9", ""]
+    pgp = ["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: 1", "", *lines, "=aB3d"]
+    keys = [[begin, *lines, end], [begin, *sealed, *lines, end], [begin, *lines], [begin, *sealed, *lines], [*pgp, "-----END PGP PRIVATE KEY BLOCK-----"], pgp]
+    texts = [f"see {glue.join(key)}{after}" for key in keys for glue in ("\n", "\r\n", "\\n", " ") for after in ("\n\nthe rest - of it", "")]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate(texts)], SCHEMA)
+    for r in S.redact_secrets(docs).collect():
+        assert r.text == "see [private_key]" + "\n\nthe rest - of it" * (r.doc_id % 2 == 0), texts[r.doc_id]
+
+
+def test_text_between_two_keys_stays(spark):
+    # Made-up lines for the test: the first key has no end.
+    text = "-----BEGIN PRIVATE KEY-----\nQUJD\n\nwords between\n-----BEGIN EC PRIVATE KEY-----\nREVG\n-----END EC PRIVATE KEY-----\nwords after"
+    docs = spark.createDataFrame([(1, text, "en", "s", len(text))], SCHEMA)
+    assert S.redact_secrets(docs).first().text == "[private_key]\n\nwords between\n[private_key]\nwords after"
+
+
 def test_quality_model_tells_unseen_junk(spark, docs):
     junk = lambda k: " ".join(f"{w}%%" for w in _prose("en", 60, k).split())
     rows = [(k, _prose("en", 60, k) if k % 2 else junk(k), bool(k % 2)) for k in range(200)]
