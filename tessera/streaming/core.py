@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.sources.store import KeyedStore
@@ -24,6 +24,30 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
+def drop_late(table: DataFrame, event_col: str, arrival_col: str, seconds: int) -> DataFrame:
+    """``table`` without rows whose event lies more than ``seconds`` behind one that arrived before.
+
+    Each row is judged by all rows with an earlier arrival, late ones included, to the microsecond.
+    The latest event so far is found over days, then seconds of a day, then moments of a second, so
+    no task sees more than one of these.  Rows without an event or arrival time stay.
+    """
+    at = F.unix_micros(F.col(arrival_col).cast("timestamp"))
+    event = F.unix_micros(F.col(event_col).cast("timestamp"))
+
+    def before(*within: Column) -> Column:
+        return F.max("latest").over(Window.partitionBy(*within[:-1]).orderBy(within[-1]).rowsBetween(Window.unboundedPreceding, -1))
+
+    moments = table.where(at.isNotNull()).groupBy(at.alias("_at")).agg(F.max(event).alias("latest"))
+    moments = moments.withColumn("second", F.expr("floor(_at / 1000000)")).withColumn("day", F.expr("floor(second / 86400)"))
+    seconds_ = moments.groupBy("day", "second").agg(F.max("latest").alias("latest"))
+    days = seconds_.groupBy("day").agg(F.max("latest").alias("latest")).select("day", before(F.col("day")).alias("by_day"))
+    seconds_ = seconds_.select("day", "second", before(F.col("day"), F.col("second")).alias("by_second")).join(days, "day")
+    moments = moments.select("second", "_at", before(F.col("second"), F.col("_at")).alias("by_moment")).join(seconds_, "second")
+    passed = moments.select("_at", F.greatest("by_day", "by_second", "by_moment").alias("_latest"))
+    late = F.coalesce(event < F.col("_latest") - seconds * 1_000_000, F.lit(False))
+    return table.withColumn("_at", at).join(passed, "_at", "left").where(~late).select(*table.columns)
+
+
 def split_by_arrival(table: DataFrame, time_col: str, folder: str, rows: int = 1_000_000, least: int = 8) -> None:
     """Write ``table`` to ``folder`` as one file per stretch of ``time_col``, oldest first.
 

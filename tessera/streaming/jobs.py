@@ -9,6 +9,8 @@ again with the same folder resumes from the saved progress.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tessera.operators import text as T
 from tessera.session import path_exists, work_dir
 from tessera.sources.points import collect_centers, to_points
 from tessera.sources.store import KeyedStore
-from tessera.streaming.core import run_into_store, run_to_end, split_by_arrival, stream_table
+from tessera.streaming.core import drop_late, run_into_store, run_to_end, split_by_arrival, stream_table
 
 DIM = 8
 
@@ -27,11 +29,13 @@ def _table(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _in_order(spark: SparkSession, path: str, time_col: str, root: str) -> DataFrame:
-    """Stream a stored table in order of ``time_col``, one stretch of time per micro-batch."""
+def _in_order(
+    spark: SparkSession, path: str, time_col: str, root: str, prepare: Callable[[DataFrame], DataFrame] = lambda table: table
+) -> DataFrame:
+    """Stream a stored table, once prepared, in order of ``time_col``, one stretch of time per micro-batch."""
     folder = f"{root}/arrivals"
     if not path_exists(spark, folder):
-        split_by_arrival(spark.read.parquet(path), time_col, folder)
+        split_by_arrival(prepare(spark.read.parquet(path)), time_col, folder)
     return stream_table(spark, folder, max_files_per_trigger=1)
 
 
@@ -94,14 +98,24 @@ def streaming_windowed_word_count(spark: SparkSession, tables_dir: str, state: s
     return _result(store, "window_start timestamp, word string, n bigint")
 
 
+def _timely(lines: DataFrame) -> DataFrame:
+    """Lines written at most an hour before the latest one that had arrived by then."""
+    spark, arrived = lines.sparkSession, F.coalesce("ingested_at", "written_at").alias("arrived_at")
+    folder = work_dir(spark, "timely-lines")
+    drop_late(lines.select("line", "written_at", arrived), "written_at", "arrived_at", 3600).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def streaming_word_count_watermark(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Hourly word counts that ignore lines more than one hour behind the latest write time.
 
-    The watermark also lets Spark drop the state of hours that can no longer change, so the
-    state stays bounded however long the stream runs.
+    Each line is judged by the lines that arrived before it, so the counts don't depend on where
+    micro-batches end.  A line without an arrival time counts as arriving when it was written.
+    The watermark then drops no further line; it lets Spark drop the state of hours that can no
+    longer change, so the state stays bounded however long the stream runs.
     """
     root = state or work_dir(spark, "stream-hourly-watermark")
-    lines = _in_order(spark, _table(tables_dir, "corpus_lines"), "ingested_at", root).withWatermark("written_at", "1 hour")
+    lines = _in_order(spark, _table(tables_dir, "corpus_lines"), "arrived_at", root, _timely).withWatermark("written_at", "1 hour")
     store = run_into_store(_hourly(lines), f"{root}/counts", f"{root}/checkpoint", ["window_start", "word"])
     return _result(store, "window_start timestamp, word string, n bigint")
 
@@ -237,4 +251,12 @@ STREAMING_WINDOWED_WORD_COUNT_SQL = f"""
 SELECT CAST(date_trunc('hour', written_at) AS TIMESTAMP) AS window_start, word, count(*) AS n
 FROM (SELECT written_at, unnest({_WS}) AS word FROM corpus_lines) GROUP BY 1, 2
 """
+STREAMING_WORD_COUNT_WATERMARK_SQL = f"""
+WITH arrived AS (SELECT line, written_at, coalesce(ingested_at, written_at) AS arrived_at FROM corpus_lines),
+moments AS (SELECT arrived_at, max(written_at) AS latest FROM arrived GROUP BY 1),
+passed AS (SELECT arrived_at, max(latest) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM moments)
+SELECT CAST(date_trunc('hour', written_at) AS TIMESTAMP) AS window_start, word, count(*) AS n
+FROM (SELECT written_at, unnest({_WS}) AS word FROM arrived JOIN passed USING (arrived_at)
+      WHERE passed.latest IS NULL OR written_at >= passed.latest - INTERVAL 1 HOUR) GROUP BY 1, 2
+"""
 STREAMING_IN_DEGREE_SQL = "SELECT unnest(links) AS page_id, count(*) AS in_degree FROM link_graph GROUP BY 1"

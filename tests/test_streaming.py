@@ -109,6 +109,7 @@ STREAM_CASES = [
     ("streaming_word_count", ST.streaming_word_count, ST.STREAMING_WORD_COUNT_SQL),
     ("streaming_dedup_word_count", ST.streaming_dedup_word_count, ST.STREAMING_DEDUP_WORD_COUNT_SQL),
     ("streaming_windowed_word_count", ST.streaming_windowed_word_count, ST.STREAMING_WINDOWED_WORD_COUNT_SQL),
+    ("streaming_word_count_watermark", ST.streaming_word_count_watermark, ST.STREAMING_WORD_COUNT_WATERMARK_SQL),
     ("streaming_in_degree", ST.streaming_in_degree, ST.STREAMING_IN_DEGREE_SQL),
     ("streaming_point_assignment", ST.streaming_point_assignment, C.STREAMING_POINT_ASSIGNMENT_SQL),
     ("streaming_cluster_counts", ST.streaming_cluster_counts, C.STREAMING_CLUSTER_COUNTS_SQL),
