@@ -395,6 +395,17 @@ def members(assigned: DataFrame, cluster: int) -> DataFrame:
     return assigned.where(F.col("cluster") == F.lit(cluster))
 
 
+def outliers(assigned: DataFrame, times: float) -> DataFrame:
+    """Points farther from their centre than ``times`` the mean distance in their cluster.
+
+    ``assigned`` has the columns of :func:`assign` and is read twice, so store it before.  Adds
+    ``limit``, the largest distance that is not unusual.  There is one limit per cluster, so the
+    limits are sent to all tasks and the points stay where they are.
+    """
+    limits = assigned.groupBy("cluster").agg((F.avg("distance") * times).alias("limit"))
+    return assigned.join(F.broadcast(limits), "cluster").where(F.col("distance") > F.col("limit"))
+
+
 def history_rows(results: Sequence[KMeansResult]) -> list[tuple]:
     """``(key, iteration, cluster, center, delta, moved, cost)`` for every round and survivor."""
     rows = []

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import space_tokens, whitespace_pieces, whitespace_tokens
+from tessera.operators.joins import frequent_keys, look_up
 
 MODES = ("whitespace", "space")
 
@@ -165,3 +166,20 @@ def file_token_stats(df: DataFrame, file_col: str = "file_path", text_col: str =
         F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.col("distinct_words"), F.lit(0)).cast("bigint").alias("distinct_words"),
     )
+
+
+def keywords(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
+    """The ``k`` most characteristic words of every group: ``(group, position, word, n, files, score)``.
+
+    ``counts`` holds ``(group, word, n)``, one row per group and word; it is read several times, so
+    store it before.  The score is ``n * ln(groups / groups with the word)``, rounded to six places;
+    equal scores go by the word's UTF-8 bytes.  Each task first ranks the rows it has, so of a group
+    of any size at most ``k`` rows per task meet in one.
+    """
+    groups = counts.select(group).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = look_up(counts, spread, "word", frequent_keys(counts, "word"))
+    score = F.round(F.col("n") * F.log(F.lit(float(groups)) / F.col("files")), 6)
+    order = Window.partitionBy(group).orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("score", score).withColumn("position", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("position") <= k).select(group, "position", "word", "n", "files", "score")

@@ -411,6 +411,18 @@ def cluster_source_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.groupBy("cluster", "source").agg(F.count(F.lit(1)).alias("n"))
 
 
+def cluster_outliers_job(spark: SparkSession, tables_dir: str, times: float = 9.0) -> DataFrame:
+    """Observations unusually far from the centre of their final squared-Euclidean cluster from k10.
+
+    Unusual is a squared distance above ``times`` the cluster's mean.  Returns a row per such
+    observation, repeated ones repeated: ``(point_id, cluster, distance, limit)``.
+    """
+    path = work_dir(spark, "labelled-points")
+    assigned = _final_assignment(spark, tables_dir, "k10", "sqeuclidean")
+    assigned.select(F.col("id").alias("point_id"), "cluster", "distance").write.parquet(path)
+    return K.outliers(spark.read.parquet(path), times).select("point_id", "cluster", "distance", "limit")
+
+
 def kmeans_score_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on observations before the split time from k10, store the centres, label the rest."""
     pts = valid_points(spark, tables_dir)

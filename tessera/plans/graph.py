@@ -12,6 +12,7 @@ one materialised step per round.
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators import pagerank as PR
-from tessera.session import work_dir
+from tessera.operators.components import components
+from tessera.session import matching_paths, refuse_existing, work_dir
 from tessera.sources.adjacency import parse_adjacency, read_adjacency, write_adjacency
 from tessera.sources.snapshots import read_snapshots, write_snapshot
 from tessera.sources.tables import read_table
@@ -124,6 +126,15 @@ def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 GRAPH_VERTICES_SQL = "SELECT page_id FROM link_graph UNION SELECT unnest(links) FROM link_graph"
 
 
+def graph_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected part of every vertex, links taken in either direction: ``(page_id, component, size)``.
+
+    Small parts are pages cut off from the rest of the crawl.
+    """
+    g = link_graph(spark, tables_dir)
+    return _as_page_id(components(g.select("page"), G.to_edges(g)))
+
+
 def degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many vertices have each out-degree and each in-degree."""
     return G.degree_histogram(link_graph(spark, tables_dir))
@@ -393,23 +404,68 @@ def adjacency_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_adjacency(spark, out, "tab").graph
 
 
-def pagerank_keep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse tab link lists, then eight keep-mode rounds, each written as link-list text.
+def _write_rounds(graph: DataFrame, folder: str, rounds: range) -> DataFrame:
+    """Write keep-mode rounds of a parsed graph to ``folder/iterNN``; returns the last one as read back.
 
-    Round ``t`` reads round ``t - 1``'s text (round 0 is the parsed input), runs one round
-    and writes ``page<TAB>rank<TAB>links`` lines ordered by page, so every round's output
-    is a complete input for the next.  A failing round raises and stops the job.
+    Each round reads the text of the one before, as ``page<TAB>rank<TAB>links`` lines ordered by page,
+    so every round's output is a complete input for the next.  A failing round raises and stops the job.
     """
-    root = work_dir(spark, "rank-rounds")
-    parsed = _adjacency(spark, tables_dir, "tab")
-    parsed.rejected.write.mode("errorifexists").parquet(f"{root}/rejected")
-    graph = parsed.graph.persist()
-    for t in range(1, ROUNDS + 1):
-        out = f"{root}/iter{t:02d}"
+    spark, graph = graph.sparkSession, graph.persist()
+    for t in rounds:
+        out = f"{folder}/iter{t:02d}"
         write_adjacency(PR.step(graph, DAMPING), out)
         previous, graph = graph, read_adjacency(spark, out, "tab", unique=True).graph.persist()
         previous.unpersist()
-    return graph.select("page", "rank")
+    return graph
+
+
+def rank_pages(lines: DataFrame, folder: str, rounds: int = ROUNDS) -> DataFrame:
+    """Rank the pages of tab-separated link lists; every round is written to the new folder ``folder``.
+
+    ``lines`` has line_id, file_path and line.  Bad lines go to ``folder/rejected`` with a reason.
+    Returns ``(page, rank)`` after the last round; :func:`continue_ranks` goes on from there.
+    """
+    refuse_existing(lines.sparkSession, folder)
+    parsed = parse_adjacency(lines, "tab")
+    parsed.rejected.write.parquet(f"{folder}/rejected")
+    return _write_rounds(parsed.graph, folder, range(1, rounds + 1)).select("page", "rank")
+
+
+def last_round(spark: SparkSession, folder: str) -> int:
+    """The number of the last round that was written to its end in ``folder``."""
+    done = [re.search(r"/iter(\d+)/_SUCCESS$", path) for path in matching_paths(spark, f"{folder}/iter*/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no complete round in {folder}")
+    return max(int(found[1]) for found in done)
+
+
+def continue_ranks(spark: SparkSession, previous: str, folder: str, rounds: int = ROUNDS) -> DataFrame:
+    """Run ``rounds`` more from the last complete round in ``previous`` and write them to the new ``folder``.
+
+    Rounds keep counting, and nothing else of the earlier run is read; a round that was cut short is
+    left out.  Returns ``(page, rank)`` after the last one.
+    """
+    refuse_existing(spark, folder)
+    t = last_round(spark, previous)
+    graph = read_adjacency(spark, f"{previous}/iter{t:02d}", "tab", unique=True).graph
+    return _write_rounds(graph, folder, range(t + 1, t + rounds + 1)).select("page", "rank")
+
+
+def pagerank_keep_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Parse tab link lists, then eight keep-mode rounds, each written as link-list text to ``folder``."""
+    return rank_pages(read_table(spark, tables_dir, "adjacency_lines"), folder or work_dir(spark, "rank-rounds"))
+
+
+def pagerank_continue_job(spark: SparkSession, tables_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """Rank link lists for eight rounds in folder ``first``, then go on for eight more in ``second``.
+
+    Returns ``(page, rank_8, rank_16)``.  Neither folder may exist.
+    """
+    first, second = first or work_dir(spark, "rank-rounds"), second or work_dir(spark, "rank-rounds")
+    refuse_existing(spark, second)
+    early = pagerank_keep_job(spark, tables_dir, first)
+    late = continue_ranks(spark, first, second)
+    return early.withColumnRenamed("rank", "rank_8").join(late.withColumnRenamed("rank", "rank_16"), "page")
 
 
 def pagerank_drop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,15 +516,18 @@ WHERE reason IS NOT NULL OR declared > 1
 """
 
 
-def _text_rank_sql(sep: str, mode: str) -> str:
+def _text_rank_sql(sep: str, mode: str, rounds: int = ROUNDS) -> str:
     g = _graph_sql(sep)
     edges = f"SELECT page AS src, unnest(links) AS dst, len(links) AS k FROM ({g})"
     pages = f"SELECT page, rank FROM ({g})"
-    return _rank_sql(edges, pages, mode, ROUNDS) + f"SELECT page, rank FROM r{ROUNDS}"
+    return _rank_sql(edges, pages, mode, rounds)
 
 
-PAGERANK_KEEP_JOB_SQL = _text_rank_sql("tab", "keep")
-PAGERANK_DROP_JOB_SQL = _text_rank_sql("whitespace", "drop")
+PAGERANK_KEEP_JOB_SQL = _text_rank_sql("tab", "keep") + f"SELECT page, rank FROM r{ROUNDS}"
+PAGERANK_DROP_JOB_SQL = _text_rank_sql("whitespace", "drop") + f"SELECT page, rank FROM r{ROUNDS}"
+PAGERANK_CONTINUE_JOB_SQL = (
+    _text_rank_sql("tab", "keep", 2 * ROUNDS) + "SELECT page, r8.rank AS rank_8, r16.rank AS rank_16 FROM r8 JOIN r16 USING (page)"
+)
 
 
 # --- where rank is still moving -------------------------------------------------------

@@ -127,6 +127,26 @@ FROM (SELECT file_path, unnest({_WS}) AS word FROM corpus_lines) GROUP BY file_p
 """
 
 
+def file_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most characteristic words of every file, to see what it is about.
+
+    A word scores its occurrences in the file times the logarithm of how rare it is among files.
+    """
+    path = work_dir(spark, "words-by-file")
+    word_count_by_file(spark, tables_dir).write.parquet(path)
+    return T.keywords(spark.read.parquet(path), "file_path", 10)
+
+
+FILE_KEYWORDS_JOB_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+s AS (SELECT c.*, count(*) OVER (PARTITION BY word) AS files FROM c),
+r AS (SELECT *, round(n * ln((SELECT count(DISTINCT file_path) FROM c) / files), 6) AS score FROM s)
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score DESC, encode(word)) AS INTEGER) AS position,
+       word, n, files, score
+FROM r QUALIFY position <= 10
+"""
+
+
 def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines, null lines, whitespace tokens and distinct words."""
     return T.file_token_stats(_corpus(spark, tables_dir), "file_path", "line")

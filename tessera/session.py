@@ -37,6 +37,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, on any storage that Spark reads, in name order."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return sorted(str(f.getPath().toString()) for f in found or [])
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise if there is something at ``path``, which a job is about to write."""
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"

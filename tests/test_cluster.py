@@ -228,3 +228,16 @@ def test_each_manhattan_round_stores_points_beside_their_new_centre(spark, odd_d
     assert len(rows) == len(x)
     for r in rows:
         assert np.allclose(r.center, first[r.cluster], rtol=1e-9)
+
+
+def test_outliers_equal_a_direct_count(spark, odd_dir):
+    rows = duck_rows(odd_dir, f"SELECT point_id, features FROM ({P._VALID})")
+    x = np.array([r[1] for r in rows], dtype=float)
+    centers = brute_kmeans(x, _seed_sets(odd_dir)["k10"], "sqeuclidean")[0]
+    ids = sorted(centers)
+    d = ((x[:, None, :] - np.stack([centers[k] for k in ids])[None]) ** 2).sum(axis=2)
+    best, near = d.argmin(axis=1), d.min(axis=1)
+    limit = np.array([9 * near[best == j].mean() if (best == j).any() else 0.0 for j in range(len(ids))])
+    want = [(rows[i][0], ids[best[i]], near[i], limit[best[i]]) for i in np.flatnonzero(near > limit[best])]
+    assert want
+    assert_same_rows(P.cluster_outliers_job(spark, odd_dir).collect(), want, rel=1e-7)

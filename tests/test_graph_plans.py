@@ -35,6 +35,7 @@ CASES = [
     ("adjacency_sink", P.adjacency_sink, P.ADJACENCY_SINK_SQL),
     ("pagerank_keep_job", P.pagerank_keep_job, P.PAGERANK_KEEP_JOB_SQL),
     ("pagerank_drop_job", P.pagerank_drop_job, P.PAGERANK_DROP_JOB_SQL),
+    ("pagerank_continue_job", P.pagerank_continue_job, P.PAGERANK_CONTINUE_JOB_SQL),
     ("pagerank_top_movers", P.pagerank_top_movers, P.PAGERANK_TOP_MOVERS_SQL),
 ]
 

@@ -37,3 +37,27 @@ def test_bad_rows_are_set_aside(spark, small, scan, listed, key):
     got = sorted((r[key], r["reason"]) for r in spark.read.parquet(rejects).collect())
     other = "point_id" if key == "id" else key
     assert got and got == sorted((r[other], r["reason"]) for r in listed(spark, small).collect())
+
+
+def _lines(folder: str) -> dict[str, str]:
+    return {p: open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{folder}/*/part-*.txt"))}
+
+
+def test_ranks_go_on_from_the_last_complete_round(spark):
+    rows = [(1, "f", "a\t1\tb,c,"), (2, "f", "b\t0.25\ta,,b"), (3, "f", "d\tn/a\ta")]
+    lines = spark.createDataFrame(rows, "line_id long, file_path string, line string")
+    straight, first, second = _new("straight"), _new("first"), _new("second")
+    want = {tuple(r) for r in G.rank_pages(lines, straight, rounds=5).collect()}
+    G.rank_pages(lines, first, rounds=2)
+    os.makedirs(f"{first}/iter03")  # a round that was cut short
+    assert {tuple(r) for r in G.continue_ranks(spark, first, second, rounds=3).collect()} == want
+    assert sorted(os.listdir(second)) == ["iter03", "iter04", "iter05"]
+
+    before = _lines(second)
+    assert before
+    for again in (lambda: G.continue_ranks(spark, first, second), lambda: G.rank_pages(lines, second)):
+        with pytest.raises(FileExistsError):
+            again()
+    assert _lines(second) == before
+    with pytest.raises(FileNotFoundError):
+        G.continue_ranks(spark, _new("none"), _new("out"))

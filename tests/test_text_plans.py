@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from row_checks import assert_same_rows, duck_rows
+from tessera.operators import text as T
 from tessera.plans import text as P
 
 CASES = [
@@ -15,6 +16,7 @@ CASES = [
     ("wordcount_space_job", P.wordcount_space_job, P.WORDCOUNT_SPACE_JOB_SQL),
     ("counts_sink", P.counts_sink, P.COUNTS_SINK_SQL),
     ("word_count_by_file", P.word_count_by_file, P.WORD_COUNT_BY_FILE_SQL),
+    ("file_keywords_job", P.file_keywords_job, P.FILE_KEYWORDS_JOB_SQL),
     ("file_token_stats", P.file_token_stats, P.FILE_TOKEN_STATS_SQL),
     ("token_totals", P.token_totals, P.TOKEN_TOTALS_SQL),
     ("word_count_mode_diff", P.word_count_mode_diff, P.WORD_COUNT_MODE_DIFF_SQL),
@@ -33,3 +35,12 @@ def test_text_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES[3:6], ids=[c[0] for c in CASES[3:6]])
 def test_text_job_matches_sql_at_small_scale(spark, small, name, job, sql):
     assert_same_rows(job(spark, small).collect(), duck_rows(small, sql))
+
+
+def test_keywords_of_a_large_file_are_ranked_where_they_are(spark):
+    """Each task ranks its own rows first, so a file of any size sends few of them on."""
+    counts = spark.createDataFrame([(f, f"w{i}", i % 7 + 1) for f in ("a", "b") for i in range(30)], "file_path string, word string, n long")
+    ranked = T.keywords(counts, "file_path", 3)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert [tuple(r)[1:4] for r in ranked.where("file_path = 'a'").orderBy("position").collect()] == [(1, "w0", 1), (2, "w1", 2), (3, "w10", 4)]
