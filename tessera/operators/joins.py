@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 #: A key is frequent if it holds more than one row in so many; there are fewer such keys than this.
 FREQUENT = 1000
+#: Below so many rows a key strains no task, however large its part.
+STRAIN = 10_000
 
 
-def frequent_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold more than a thousandth of ``rows`` (read twice, so store it before)."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return [r[0] for r in counts.where(F.col("n") * FREQUENT > rows.count()).select(key).collect()]
+def frequent_keys(counts: DataFrame, key: str, total: int) -> list:
+    """The keys that hold more than a thousandth of ``total`` rows; ``counts`` has each key with its count ``n``."""
+    if total < STRAIN:
+        return []
+    often = (F.col("n") > STRAIN) & (F.col("n") * FREQUENT > total) & F.col(key).isNotNull()
+    return [r[0] for r in counts.where(often).select(key).collect()]
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, frequent: list, how: str = "inner") -> DataFrame:

@@ -178,7 +178,8 @@ def keywords(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
     """
     groups = counts.select(group).distinct().count()
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-    scored = look_up(counts, spread, "word", frequent_keys(counts, "word"))
+    frequent = frequent_keys(spread.withColumnRenamed("files", "n"), "word", counts.count())
+    scored = look_up(counts, spread, "word", frequent)
     score = F.round(F.col("n") * F.log(F.lit(float(groups)) / F.col("files")), 6)
     order = Window.partitionBy(group).orderBy(F.desc("score"), "word")
     ranked = scored.withColumn("score", score).withColumn("position", F.row_number().over(order).cast("int"))

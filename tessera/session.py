@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -63,3 +64,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``df`` written as Parquet to the new folder ``path`` and read from there, and its number of rows.
+
+    Cuts the lineage like :func:`cut_lineage`, for results that are read more than once: Spark then
+    knows their size, so it can send small ones to all tasks, and reads only the columns it needs.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["n"])

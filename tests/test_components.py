@@ -74,4 +74,12 @@ def test_frequent_keys_are_looked_up_without_a_shuffle(spark):
     plain = rows.join(table, "k", "left")
     for frequent in ([], [1], [1, 3]):
         assert sorted(joins.look_up(rows, table, "k", frequent, "left").collect(), key=str) == sorted(plain.collect(), key=str)
-    assert set(joins.frequent_keys(rows, "k")) == {1, 2, 3}
+    counts = spark.createDataFrame([(1, 30_000), (2, 9_000), (None, 50_000)], "k long, n long")
+    assert joins.frequent_keys(counts, "k", 89_000) == [1] and joins.frequent_keys(counts, "k", 100) == []
+
+
+def test_a_large_hub_keeps_its_part(spark):
+    """Above the size from which keys are looked up apart."""
+    edges = spark.range(1, 30_001).selectExpr("0 as src", "id as dst").union(spark.range(5).selectExpr("40000 + id", "40001 + id"))
+    got = components(spark.createDataFrame([], "page long"), edges)
+    assert sorted(map(tuple, got.groupBy("component", "size").count().collect())) == [(0, 30_001, 30_001), (40_000, 6, 6)]
