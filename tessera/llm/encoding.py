@@ -16,8 +16,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words remembered per worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_200_000
+#: Words remembered per worker before those not met since the last such moment are forgotten.
+REMEMBERED_WORDS = 300_000
 
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 #: A word that is surely one unit of the tokenizer's pattern: a space, Latin letters.
@@ -40,14 +40,36 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
-class _Words(dict):
-    """The ids of words, as bytes; a word is encoded when it is first looked up."""
+class Remembered(dict):
+    """What was found out about words, each when it is first looked up; at most twice ``most`` words are kept."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, most: int) -> None:
         super().__init__()
-        self.encode, self.tokenize, self.letters = tokenizer.encode, tokenizer.model.tokenize, _byte_letters()
+        self.most, self.older = most, {}
 
     def __missing__(self, word: str) -> bytes:
+        found = self.older.pop(word, None)
+        self[word] = found = self.find(word) if found is None else found
+        return found
+
+    def find(self, word: str) -> bytes:
+        raise NotImplementedError
+
+    def forget(self) -> None:
+        """Called between batches: when there are too many words, those not met for long go."""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+
+
+class _Words(Remembered):
+    """The ids of words, as bytes."""
+
+    def __init__(self, tokenizer: Tokenizer, most: int) -> None:
+        super().__init__(most)
+        self.encode, self.tokenize, self.letters = tokenizer.encode, tokenizer.model.tokenize, _byte_letters()
+
+    def find(self, word: str) -> bytes:
         if _LATIN.fullmatch(word):
             ids = [t.id for t in self.tokenize(word.encode().decode("latin-1").translate(self.letters))]
             out = array("I", ids).tobytes()
@@ -55,14 +77,13 @@ class _Words(dict):
             out = self[word[:-1]] + self[word[-1]]
         else:
             out = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = out
         return out
 
 
 class Encoder:
     """Turns texts into little-endian unsigned 32-bit ids; special tokens in texts are plain text."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -71,7 +92,7 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer
         self.by_word = self.tokenizer.normalizer is None and isinstance(split, pre_tokenizers.ByteLevel) and not split.add_prefix_space
         self.by_word &= all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.known = _Words(self.tokenizer)
+        self.known = _Words(self.tokenizer, remembered)
 
     def whole(self, text: str) -> bytes:
         """The ids of a text that passes through the library in one piece."""
@@ -79,8 +100,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        self.known.forget()
         ids = self.known.__getitem__
         return [b"".join(map(ids, _WORDS.findall(t))) if self.by_word and not any(c in t for c in _SEPARATORS) else self.whole(t) for t in texts]
 

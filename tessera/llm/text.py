@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,17 @@ def small_batches(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.Record
         yield batch.slice(at, rows)
 
 
+def light_batches(batch: pa.RecordBatch, column: str = "text", rows: int = 1000, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Slices of a record batch with at most ``size`` bytes of text each; a longer text is one by itself."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < batch.num_rows:
+        full = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right"))
+        stop = min(max(full, at + 1), at + rows)
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of unsigned 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
