@@ -11,19 +11,18 @@ so an attempt that is lost leaves nothing that is read.
 from __future__ import annotations
 
 import io
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.encoding import encoder, read_tokenizer
 from tessera.llm.perfect_hash import PerfectHash, fingerprints
+from tessera.llm.storage import open_storage
 from tessera.llm.text import small_batches
 from tessera.session import work_dir
 
@@ -31,12 +30,6 @@ _SHARDS = "part int, name string, n_docs long, n_ids long"
 _DOCS = "part int, doc_id long, place long, n_tokens long, ids_crc32 long"
 
 
-def _storage(folder: str) -> tuple[fs.FileSystem, str]:
-    if "://" not in folder:
-        folder = "file://" + re.sub(r"^file:", "", folder)
-    return fs.FileSystem.from_uri(folder)
-
-
 def _index(keys: np.ndarray, present: np.ndarray, bounds: np.ndarray, width: int) -> bytes:
     distinct, first, count = np.unique(keys[present], return_index=True, return_counts=True)
     first = np.flatnonzero(present)[first]
@@ -54,7 +47,7 @@ class Shard:
     """One shard, opened for keyed reads; only its index is held in memory."""
 
     def __init__(self, folder: str, name: str) -> None:
-        store, path = _storage(folder)
+        store, path = open_storage(folder)
         with store.open_input_stream(f"{path}/{name}.idx") as f:
             data = io.BytesIO(f.read())
         arrays = []
@@ -102,7 +95,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, s
         from pyspark import TaskContext
 
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
-        store, path = _storage(folder)
+        store, path = open_storage(folder)
         store.create_dir(path, recursive=True)
         own = encoder(definition)
         encode, width = own.encode, 2 if max(own.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
