@@ -30,7 +30,7 @@ LONGEST = 4
 #: Bits of the map of frequent runs.
 MARK_BITS = 27
 #: Texts are taken in parts of about so many bytes, cut where no phrase can go on.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _BREAK = np.isin(np.arange(256), list(_BREAKS))
@@ -102,90 +102,103 @@ class Runs:
         place = (np.arange(size.sum()) - np.repeat(before, size)).astype(np.uint64)
         letters = mix(low[inside[1:-1].view(bool)] + (place << np.uint64(8)))
         check = mix(np.add.reduceat(letters, before)) if len(start) else word
-        self.words, self.checks, self.seeds = Polynomials(word), Polynomials(check), seeds[self.row]
+        self.words, self.checks, self.row_seeds = Polynomials(word), Polynomials(check), seeds
 
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of all runs of ``size`` words: the first word's number, the fingerprint and its second half."""
         i = np.arange(max(0, len(self.row) - size + 1))
         i = i[self.piece[i] == self.piece[i + size - 1]]
-        seed = self.seeds[i] + np.uint64(size)
+        seed = self.row_seeds[self.row[i]] + np.uint64(size)
         return i, mix(self.words.of(i, i + size) ^ mix(seed)), mix(self.checks.of(i, i + size) + seed)
 
 
-def _seeds(langs: list[str]) -> np.ndarray:
-    known = {x: int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in set(langs)}
-    return np.array([known[x] for x in langs], np.uint64)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], Runs]]:
+    """The runs of some texts at a time, with their batch; a long text comes in several blocks."""
+    for batch in (b for big in batches for b in light_batches(big, size=PART_BYTES)):
+        langs, texts = batch.column("lang").to_pylist(), byte_texts(batch.column("text"))
+        known = {x: int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in set(langs)}
+        seeds, parts = np.array([known[x] for x in langs], np.uint64), []
+        for part in _parts(texts):
+            if parts and sum(len(t) for *_, t in parts) + len(part[2]) > 2 * PART_BYTES:
+                yield batch, texts, Runs(parts, seeds)
+                parts = []
+            parts.append(part)
+        yield batch, texts, Runs(parts, seeds)
 
 
-_COUNTED = "lang string, size int, f long, g long, n long, text_key long, at long"
+def _all_words(seeds: np.ndarray) -> np.ndarray:
+    """Stands in for a fingerprint where all words of a language are counted."""
+    return mix(mix(seeds))
 
 
 def _counted(docs: DataFrame, sizes: range, marks: np.ndarray | None) -> DataFrame:
     """Counts of the runs of ``sizes`` words, if all runs in them of one word less than the first size are marked.
 
-    Runs of one word come with a row per language for all of them, of size 0.
+    Returns f and g (the fingerprint), n, and the smallest and largest key of a text with the run.
+    Runs of one word come with a row per language for all of them, where g is 0.
     """
     sent = None if marks is None else docs.sparkSession.sparkContext.broadcast(marks)
-    names = [f.split()[0] for f in _COUNTED.split(", ")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for big in batches for b in light_batches(big, size=PART_BYTES)):
-            langs, keys = batch.column("lang").to_pylist(), batch.column("text_key").to_numpy()
-            parts = list(_parts(byte_texts(batch.column("text"))))
-            ends = np.cumsum([len(t) for *_, t in parts])
-            for group in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(ends // (2 * PART_BYTES))) + 1):
-                runs = Runs([parts[k] for k in group], _seeds(langs))
-                if sizes[0] == 1:
-                    rows, n = np.unique(runs.row, return_counts=True)
-                    zero = np.zeros(len(rows), np.int64)
-                    yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(rows)), pa.array(zero.astype(np.int32)), *(pa.array(c) for c in (zero, zero, n, keys[rows], zero))], names)
-                else:
-                    fits = np.zeros(len(runs.row) + 1, np.int64)
-                    i, f, _ = runs.of(sizes[0] - 1)
-                    fits[i] = is_marked(sent.value, f)
-                    fits = np.cumsum(np.append(0, fits))
-                for size in sizes:
-                    i, f, g = runs.of(size)
-                    if sizes[0] > 1:
-                        inner = size - sizes[0] + 2
-                        keep = fits[i + inner] - fits[i] == inner
-                        i, f, g = i[keep], f[keep], g[keep]
-                    _, rep, of, n = np.unique(f, return_index=True, return_inverse=True, return_counts=True)
-                    if np.any(g[rep][of] != g):  # runs that differ in their second half only
-                        _, rep, n = np.unique(np.column_stack([f, g]), axis=0, return_index=True, return_counts=True)
-                    own = runs.row[i[rep]]
-                    columns = [np.full(len(rep), size, np.int32), f[rep].view(np.int64), g[rep].view(np.int64), n, keys[own], runs.at[i[rep]]]
-                    yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(own)), *map(pa.array, columns)], names)
-
-    found = docs.mapInArrow(count, _COUNTED).groupBy("lang", "size", "f", "g")
-    ends = [way("at", "text_key").alias(f"{name}_at") for name, way in (("first", F.min_by), ("last", F.max_by))]
-    return found.agg(F.sum("n").alias("n"), F.min("text_key").alias("first_key"), F.max("text_key").alias("last_key"), *ends)
-
-
-def _spelled(docs: DataFrame, runs: DataFrame, folder: str) -> DataFrame:
-    """The words of each of ``runs``, read from the texts where it stands: lang, size, phrase, n."""
-    places = runs.select("lang", "size", "f", "g", "n", F.explode(F.array(*(F.struct(F.col(f"{e}_key").alias("text_key"), F.col(f"{e}_at").alias("at")) for e in ("first", "last")))).alias("p"))
-    places = places.select("lang", "size", "f", "g", "n", "p.*")
+        for batch, _, runs in _blocks(batches):
+            keys, found = batch.column("text_key").to_numpy(), []
+            if sizes[0] == 1:
+                rows, n = np.unique(runs.row, return_counts=True)
+                found.append((_all_words(runs.row_seeds[rows]), np.zeros(len(rows), np.uint64), n, keys[rows]))
+            else:
+                fits = np.zeros(len(runs.row) + 1, np.int64)
+                i, f, _ = runs.of(sizes[0] - 1)
+                fits[i] = is_marked(sent.value, f)
+                fits = np.cumsum(np.append(0, fits))
+            for size in sizes:
+                i, f, g = runs.of(size)
+                if sizes[0] > 1:
+                    inner = size - sizes[0] + 2
+                    keep = fits[i + inner] - fits[i] == inner
+                    i, f, g = i[keep], f[keep], g[keep]
+                _, first, of, n = np.unique(f, return_index=True, return_inverse=True, return_counts=True)
+                if np.any(g[first][of] != g):  # runs that differ in their second half only
+                    _, first, n = np.unique(np.column_stack([f, g]), axis=0, return_index=True, return_counts=True)
+                found.append((f[first], g[first], n, keys[runs.row[i[first]]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in zip(*found)], ["f", "g", "n", "text_key"])
+
+    found = docs.mapInArrow(count, "f long, g long, n long, text_key long").groupBy("f", "g")
+    return found.agg(F.sum("n").alias("n"), F.min("text_key").alias("first"), F.max("text_key").alias("last"))
+
+
+_SPELLED = "lang string, size int, f long, g long, n long, phrase string"
+
+
+def _spelled(docs: DataFrame, runs: DataFrame, longest: int, folder: str) -> DataFrame:
+    """The words of each of ``runs``, found in the texts that it points to: lang, size, phrase, n."""
+    places = runs.select("f", "g", "n", F.explode(F.array_distinct(F.array("first", "last"))).alias("text_key"))
     # pointers go to the smallest and largest keys, so few texts are needed
-    needed, _ = stored(places.select("text_key").distinct(), f"{folder}/needed")
-    texts = docs.select("text_key", "text").join(needed, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-    wanted = places.groupBy("text_key").agg(F.collect_list(F.struct("lang", "size", "f", "g", "n", "at")).alias("runs"))
+    wanted, _ = stored(places.groupBy("text_key").agg(F.collect_list(F.struct("f", "g", "n")).alias("runs")), f"{folder}/wanted")
+    texts = docs.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
-            text = byte_texts(row.column("text"))[0].lower()
-            runs = row.column("runs").flatten()
-            phrases = []
-            for size, at in zip(runs.field("size").to_pylist(), runs.field("at").to_pylist()):
-                words = []
-                for _ in range(size):
-                    word = _WORD.search(text, at)
-                    words.append(word[0])
-                    at = word.end()
-                phrases.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([*(runs.field(c) for c in ("lang", "size", "f", "g", "n")), pa.array(phrases, pa.string())], ["lang", "size", "f", "g", "n", "phrase"])
-
-    found = texts.join(wanted, "text_key").select("text", "runs").mapInArrow(spell, "lang string, size int, f long, g long, n long, phrase string")
+        for batch, texts, runs in _blocks(batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
+            f, g, n = (c.to_numpy().view(np.uint64) for c in batch.column("runs").flatten().flatten())
+            total = (g == 0) & (f == _all_words(runs.row_seeds)[0]) & (len(runs.row) > 0)
+            out = [(0, k, "") for k in np.flatnonzero(total)]
+            for size in range(1, longest + 1):
+                i, own_f, own_g = runs.of(size)
+                own_f, first = np.unique(own_f, return_index=True)
+                place = np.minimum(np.searchsorted(own_f, f), max(0, len(own_f) - 1))
+                for k in np.flatnonzero((own_f[place] == f) & (own_g[first][place] == g)) if len(own_f) else ():
+                    at, words = int(runs.at[i[first[place[k]]]]), []
+                    for _ in range(size):
+                        word = _WORD.search(texts[0], at)
+                        words.append(word[0].lower())
+                        at = word.end()
+                    out.append((size, k, b" ".join(words).decode()))
+            size, k, phrase = zip(*out) if out else ((), (), ())
+            k = np.array(k, np.int64)
+            columns = [np.array(size, np.int32), *(c[k].view(np.int64) for c in (f, g, n))]
+            lang = batch.column("lang").take(pa.array(np.zeros(len(k), np.int64)))
+            yield pa.RecordBatch.from_arrays([lang, *map(pa.array, columns), pa.array(phrase, pa.string())], [c.split()[0] for c in _SPELLED.split(", ")])
+
+    found = texts.join(wanted, "text_key").select("lang", "text", "runs").mapInArrow(spell, _SPELLED)
     both = found.groupBy("lang", "size", "f", "g", "n").agg(F.min("phrase").alias("phrase"), F.max("phrase").alias("other"))
     same = F.when(F.col("phrase") == F.col("other"), F.col("phrase")).otherwise(F.raise_error(F.lit("two phrases have the same fingerprint")))
     return both.select("lang", "size", same.alias("phrase"), "n")
@@ -197,18 +210,18 @@ def frequent_runs(docs: DataFrame, least: int, longest: int = LONGEST) -> DataFr
     ``docs`` has text and lang.  A row of size 0 per language holds the number of its words.
     """
     folder = work_dir(docs.sparkSession, "phrases")
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.xxhash64("text").alias("text_key")).where("text is not null")
+    lang = F.coalesce("lang", F.lit("und"))
+    docs = docs.select(lang.alias("lang"), "text", F.xxhash64(lang, "text").alias("text_key")).where("text is not null")
     levels, marks = [], None
     for sizes in (range(1, 2), range(2, 3), range(3, longest + 1)):
         if len(sizes):
-            level, _ = stored(_counted(docs, sizes, marks).where((F.col("n") >= least) | (F.col("size") == 0)), f"{folder}/runs-{sizes[0]}")
+            level, _ = stored(_counted(docs, sizes, marks).where((F.col("n") >= least) | (F.col("g") == 0)), f"{folder}/runs-{sizes[0]}")
             levels.append(level)
-            marks = mark(level.where("size > 0"), F.col("f"), MARK_BITS)
+            marks = mark(level, F.col("f"), MARK_BITS)
     runs = levels[0]
     for level in levels[1:]:
         runs = runs.union(level)
-    totals = runs.where("size = 0").select("lang", "size", F.lit("").alias("phrase"), "n")
-    return _spelled(docs, runs.where("size > 0"), folder).union(totals)
+    return _spelled(docs, runs, longest, folder)
 
 
 def phrases(docs: DataFrame, least: int = 30, most: int = 2000, inside: int = 80, longest: int = LONGEST) -> DataFrame:
