@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.linear_svm import fit_svm
-from tessera.llm.text import small_batches, with_fields
+from tessera.llm.text import small_batches, unused, with_fields
 
 #: Families of closely related languages, by ISO 639-1 code; any other language is its own family.
 FAMILIES = {
@@ -150,5 +150,6 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     The model learns from the languages that ``docs`` states.  Columns stay as they are.
     """
-    labelled = add_language(docs, fit_languages(docs), "_lang", "_score").where(F.col("_lang") != UNKNOWN)
-    return labelled.withColumn("lang", F.col("_lang")).select(*docs.columns)
+    lang, score = unused(docs, "found_lang"), unused(docs, "found_score")
+    labelled = add_language(docs, fit_languages(docs), lang, score).where(F.col(lang) != UNKNOWN)
+    return labelled.withColumn("lang", F.col(lang)).select(*docs.columns)

@@ -14,12 +14,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.encoding import encoder, read_tokenizer
-from tessera.llm.text import small_batches
+from tessera.llm.text import light_batches
 from tessera.session import work_dir
 
 CAPACITY = 2048
@@ -109,16 +110,19 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:
 
 
 def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
-    """Encode documents and cut the long ones: a row per piece with its number within task and length."""
+    """Encode documents and cut the long ones: a row per piece with its number within task and length.
+
+    ``keep_ids`` adds the ids themselves.
+    """
     definition, end = read_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number", "ids"][: 8 if keep_ids else 7]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         task, seen, encode = TaskContext.get().partitionId(), Counter(), encoder(definition).encode
-        for batch in (b for big in batches for b in small_batches(big)):
+        for batch in (b for big in batches for b in light_batches(big)):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()])):
                 ids += end
@@ -127,12 +131,12 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
                 start = 0
                 for piece, stop in enumerate(ends):
                     own = ids[4 * start : 4 * stop]
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), task, seen[stop - start], own)[: len(names)])
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), task, seen[stop - start], np.frombuffer(own, "<i4"))[: len(names)])
                     seen[stop - start] += 1
                     start = stop
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, number long" + ", ids binary" * keep_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, number long" + ", ids array<int>" * keep_ids
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, schema)
 
 
@@ -140,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     """Place every document of ``docs`` (doc_id, text) in sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset, and
-    with ``keep_ids`` the ids as little-endian unsigned 32-bit integers.  A null or empty text is
+    with ``keep_ids`` also ids.  A null or empty text is
     its end id alone; a text over the capacity is cut so that only its first piece may be shorter
     than a sequence.  Repeated rows are packed as often as they occur, and other columns ignored.
     """
@@ -154,35 +158,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     numbered = pieces.join(by_task.select("length", "task", F.coalesce(before, F.lit(0)).alias("before")), ["length", "task"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            number = batch.column("number").to_numpy() + batch.column("before").to_numpy()
-            run = np.searchsorted(places["key"], (batch.column("length").to_numpy() << 44) + number, "right") - 1
-            keep = [n for n in batch.schema.names if n not in ("number", "before", "task")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(n) for n in keep] + [pa.array(places["sequence"][run] + number - places["first"][run]), pa.array(places["offset"][run])],
-                [*keep, "sequence_id", "offset"],
-            )
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        run = np.searchsorted(places["key"], (length.to_numpy() << 44) + number.to_numpy(), "right") - 1
+        return pd.DataFrame({"sequence_id": places["sequence"][run] + number - places["first"][run], "offset": places["offset"][run]})
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids + ", sequence_id long, offset long"
-    return numbered.select(*columns, "number", "before").mapInArrow(place, schema)
+    # only the numbers pass through Python, the ids stay where they are
+    return numbered.select(*columns, place("length", F.col("number") + F.col("before")).alias("place")).select(*columns, "place.*")
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
     """The sequences themselves: sequence_id, ids and the documents in them, in order."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for big in batches for b in small_batches(big)):
-            rows = batch.column("parts").to_pylist()
-            ids = [np.frombuffer(b"".join(p["ids"] for p in r), "<u4").astype(np.int32) for r in rows]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("sequence_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([[p["doc_id"] for p in r] for r in rows], pa.list_(pa.int64()))],
-                ["sequence_id", "ids", "doc_ids"],
-            )
-
-    return placed.groupBy("sequence_id").agg(parts.alias("parts")).mapInArrow(join, "sequence_id long, ids array<int>, doc_ids array<long>")
+    found = placed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return found.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

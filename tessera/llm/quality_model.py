@@ -130,10 +130,13 @@ def _features(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
 
 
 def fit_quality(labelled: DataFrame, vectors: np.ndarray) -> QualityNetwork:
-    """Fit on all of ``labelled`` (text, good), which the caller keeps to a bounded number of rows."""
+    """Fit on all of ``labelled`` (text, good), which the caller keeps to a bounded number of rows.
+
+    Without any labelled text, every score is one half.
+    """
     rows = _features(labelled.where("good is not null"), vectors).collect()
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return QualityNetwork(np.zeros(2 * SIZE), np.ones(2 * SIZE), [np.zeros((2 * SIZE, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])
     x = np.frombuffer(b"".join(bytes(r["x"]) for r in rows), np.float32).reshape(len(rows), -1).astype(np.float64)
     return fit_network(x, np.array([r["good"] for r in rows]))
 

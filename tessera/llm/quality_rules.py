@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import SPACE, byte_texts, mix, small_batches, with_fields, word_hashes
+from tessera.llm.text import SPACE, byte_texts, mix, small_batches, unused, with_fields, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 _UPPER = np.zeros(256, bool)
@@ -155,4 +155,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """The rows whose text passes every rule, with their columns as they are."""
-    return add_verdict(docs, rules, verdict="_rejected_by").where("_rejected_by is null").select(*docs.columns)
+    verdict = unused(docs, "rejected_by")
+    return add_verdict(docs, rules, verdict=verdict).where(F.col(verdict).isNull()).select(*docs.columns)

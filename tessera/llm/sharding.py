@@ -64,12 +64,14 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
     """Write ``docs`` to ``folder``, which must not exist, with one file per shard.
 
-    The files lie in folders ``shard=b...`` by address prefix and keep all columns.
+    The files lie in folders ``shard=b...`` by address prefix.  They hold the rows of ``docs`` with all
+    columns, whatever these are called, as one column ``document``.
     """
     staged = work_dir(docs.sparkSession, "addressed")
-    _addressed(docs).write.parquet(staged)
+    whole = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    _addressed(whole).drop("text").write.parquet(staged)
     rows = _assigned(docs.sparkSession.read.parquet(staged), limit)
-    named = rows.withColumn("shard", F.concat(F.lit("b"), "shard")).drop("_bytes", "_address")
+    named = rows.select("document", F.concat(F.lit("b"), "shard").alias("shard"))
     named.repartition("shard").write.partitionBy("shard").parquet(folder)
 
 

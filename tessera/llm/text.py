@@ -105,3 +105,11 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 def with_fields(docs: DataFrame, fields: str) -> StructType:
     """The schema of ``docs`` followed by ``fields``, written as in SQL."""
     return StructType([*docs.schema, *StructType.fromDDL(fields)])
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -1,10 +1,10 @@
 """Token-id files with constant-time access by document key.
 
 A store is a folder on shared storage with, per shard, ``NAME.ids`` (the raw ids of all its
-documents, little-endian unsigned, of two bytes if the vocabulary allows, else of four) and ``NAME.idx`` (NumPy arrays one after another:
-keys, bounds in ids, bytes per id, the perfect hash's bit arrays, and per hash number a fingerprint, the first
-document with that key and how many follow), and a Parquet table ``shards`` that lists the
-shards in key order.  Names are unique to a task attempt and only the table makes them count,
+documents, little-endian unsigned, of two bytes if the vocabulary allows, else of four) and ``NAME.idx``
+(NumPy arrays one after another: keys, bounds in ids, bytes per id, the perfect hash's bit arrays, and
+per hash number a fingerprint, the first document with that key and how many follow), and a Parquet
+table ``shards`` that lists the shards in key order with their smallest and largest keys.  Names are unique to a task attempt and only the table makes them count,
 so an attempt that is lost leaves nothing that is read.
 """
 
@@ -26,7 +26,7 @@ from tessera.llm.storage import open_storage
 from tessera.llm.text import small_batches
 from tessera.session import work_dir
 
-_SHARDS = "part int, name string, n_docs long, n_ids long"
+_SHARDS = "part int, name string, n_docs long, n_ids long, low long, high long"
 _DOCS = "part int, doc_id long, place long, n_tokens long, ids_crc32 long"
 
 
@@ -65,6 +65,7 @@ class Shard:
         number = self.table.lookup(keys)
         slot = self.slots[np.maximum(number, 0)]
         found = (number >= 0) & (slot["fingerprint"] == fingerprints(keys))
+        found &= self.keys[slot["first"]] == keys  # absent keys can have a present one's fingerprint
         return slot["first"].astype(np.int64), np.where(found, slot["count"], 0).astype(np.int64)
 
     def read(self, document: int) -> np.ndarray:
@@ -78,6 +79,29 @@ class Shard:
         return [self.read(d) for d in range(first, first + count)]
 
 
+class Store:
+    """A whole store, opened for keyed reads: only shards whose range of keys holds a key are opened."""
+
+    def __init__(self, folder: str) -> None:
+        from pyarrow import parquet
+
+        self.folder, (store, path) = folder, open_storage(folder)
+        shards = parquet.read_table(f"{path}/shards", filesystem=store, columns=["part", "name", "low", "high"])
+        shards = shards.filter(shards.column("low").is_valid()).sort_by("part")
+        self.names = shards.column("name").to_pylist()
+        self.low, self.high = (shards.column(c).to_numpy() for c in ("low", "high"))
+        self.open: dict[str, Shard] = {}
+
+    def get(self, key: int) -> list[np.ndarray]:
+        """The ids of every document with this key; none if it isn't stored."""
+        # shards are in key order; documents with one key may fill several
+        own = self.names[np.searchsorted(self.high, key) : np.searchsorted(self.low, key, "right")]
+        for name in own:
+            if name not in self.open:
+                self.open[name] = Shard(self.folder, name)
+        return [ids for name in own for ids in self.open[name].get(key)]
+
+
 def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, shards: int | None = None) -> None:
     """Encode ``docs`` (doc_id, text) and write them to ``folder`` in ascending doc_id order.
 
@@ -108,12 +132,12 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, s
                 keys.append(batch.column("doc_id").fill_null(0).to_numpy())
                 present.append(batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False))
         if keys:
-            bounds = np.cumsum(np.concatenate(sizes))
+            bounds, own = np.cumsum(np.concatenate(sizes)), np.concatenate(keys)[np.concatenate(present)]
             with store.open_output_stream(f"{path}/{name}.idx") as out:
                 out.write(_index(np.concatenate(keys), np.concatenate(present), bounds, width))
             yield pa.RecordBatch.from_pylist(
-                [{"part": part, "name": name, "n_docs": len(bounds) - 1, "n_ids": int(bounds[-1])}],
-                pa.schema([("part", pa.int32()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]),
+                [{"part": part, "name": name, "n_docs": len(bounds) - 1, "n_ids": int(bounds[-1]), "low": own.min() if len(own) else None, "high": own.max() if len(own) else None}],
+                pa.schema([("part", pa.int32()), ("name", pa.string()), *((c, pa.int64()) for c in ("n_docs", "n_ids", "low", "high"))]),
             )
 
     ordered.mapInArrow(write, _SHARDS).write.parquet(f"{folder}/shards")
