@@ -11,6 +11,7 @@ checked in the tests against a direct NumPy implementation of the same rules.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -474,10 +475,14 @@ def kmeans_random_init(spark: SparkSession, tables_dir: str, k: int = 10, seed:
 
 
 def _embeddings(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
+    """Seed vectors that are null or not finite are left out; without any there are no clusters."""
     raw = read_table(spark, tables_dir, "embeddings")
     first = raw.where(F.col("vec_id").isin(0, 1, 2, 3)).select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    seeds = {int(r["vec_id"]): tuple(float(x) for x in r["v"]) for r in first.collect()}
+    seeds = {int(r["vec_id"]): tuple(r["v"]) for r in first.collect() if r["v"] and all(x is not None and math.isfinite(x) for x in r["v"])}
+    if not seeds:
+        return _results(spark, []).select("cluster", "center", "n_points", "iterations")
     dim = len(next(iter(seeds.values())))
+    seeds = {k: v for k, v in seeds.items() if len(v) == dim}
     pts = to_points(raw, "vec_id", "embedding", dim).points
     res = K.fit(pts, [K.KMeansRun("embeddings", seeds, metric)])[0]
     return _results(spark, [res]).select("cluster", "center", "n_points", "iterations")

@@ -45,6 +45,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(f.getPath().toString()) for f in found or [])
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself in this run."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def move_own(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder that the calling job wrote itself its final name, in one step."""
+    path_, to_ = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, to))
+    store = path_.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(to_.getParent())
+    if not store.rename(path_, to_):
+        raise OSError(f"{path} could not be moved to {to}")
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     """Raise if there is something at ``path``, which a job is about to write."""
     if path_exists(spark, path):

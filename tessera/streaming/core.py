@@ -11,11 +11,13 @@ failure is recognised and skipped.  Nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import matching_paths, move_own, remove_own
 from tessera.sources.store import KeyedStore
 
 
@@ -48,22 +50,47 @@ def drop_late(table: DataFrame, event_col: str, arrival_col: str, seconds: int)
     return table.withColumn("_at", at).join(passed, "_at", "left").where(~late).select(*table.columns)
 
 
-def split_by_arrival(table: DataFrame, time_col: str, folder: str, rows: int = 1_000_000, least: int = 8) -> None:
-    """Write ``table`` to ``folder`` as one file per stretch of ``time_col``, oldest first.
+WEEK = 7 * 86_400
 
-    A stored table that came as a single file can then be streamed in the order its rows
-    arrived, a file at a time.  There are ``least`` files or more, of about ``rows`` rows at
-    most; rows without a time come with the first.
+
+def publish_by_arrival(table: DataFrame, time_col: str, folder: str, every: int = WEEK) -> Iterator[None]:
+    """Publish ``table`` under ``folder``, one stretch of ``every`` seconds of ``time_col`` after the other.
+
+    Yields whenever a stretch has become visible, all of it at once, so that a stream can take it in
+    before the next.  The table is read and written once, in parallel.  Stretches are bound to the
+    clock, so they don't depend on the table's size.  A later run, after an interruption or with new
+    rows in ``table``, goes on behind the latest row published.  Rows without a time come first, and
+    only in the first run.
+    """
+    spark, at = table.sparkSession, F.unix_micros(F.col(time_col).cast("timestamp"))
+    done = [int(p.rsplit("/until-", 1)[1]) for p in matching_paths(spark, f"{folder}/until-*")]
+    none = -(2**63)
+    rows = table.withColumn("_at", F.coalesce(at, F.lit(none))).withColumn("_stretch", F.expr(f"_at div {every * 1_000_000}"))
+    if done:
+        rows = rows.where(F.col("_at") > max(done))
+    staged = f"{folder}-{uuid.uuid4().hex[:12]}"
+    rows.repartitionByRange("_stretch", "_at").write.partitionBy("_stretch").parquet(staged)
+    times = spark.read.schema("_at long, _stretch long").parquet(staged)
+    for stretch, end in sorted(tuple(r) for r in times.groupBy("_stretch").agg(F.max("_at")).collect()):  # a row per stretch
+        move_own(spark, f"{staged}/_stretch={stretch}", f"{folder}/until-{end}")
+        yield
+    remove_own(spark, staged)
+
+
+def run_in_order(table: DataFrame, time_col: str, root: str, run: Callable[[DataFrame], None], every: int = WEEK) -> None:
+    """Stream a stored table in order of ``time_col``: ``run(stream)`` once for every stretch of time.
+
+    ``run`` must take in all that is available and keep its progress under ``root``.
     """
-    at = F.unix_micros(F.col(time_col).cast("timestamp"))
-    files = max(least, -(-table.count() // rows))
-    inner = table.select(at.cast("double").alias("t")).approxQuantile("t", [k / files for k in range(1, files)], 0.001)
-    bounds = [None, *sorted(set(inner)), None]
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        later = F.lit(True) if low is None else at > low
-        earlier = F.lit(True) if high is None else at <= high
-        part = table.where(later & (earlier | at.isNull()) if low is None else later & earlier)
-        part.coalesce(1).write.mode("append").parquet(folder)
+    spark, folder = table.sparkSession, f"{root}/arrivals"
+
+    def take_in() -> None:
+        run(spark.readStream.schema(table.schema).parquet(f"{folder}/until-*"))
+
+    if matching_paths(spark, f"{folder}/until-*"):
+        take_in()  # what an interrupted run had published last
+    for _ in publish_by_arrival(table, time_col, folder, every):
+        take_in()
 
 
 def stream_table(

@@ -9,8 +9,6 @@ again with the same folder resumes from the saved progress.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from tessera.operators import text as T
 from tessera.session import path_exists, work_dir
 from tessera.sources.points import collect_centers, to_points
 from tessera.sources.store import KeyedStore
-from tessera.streaming.core import drop_late, run_into_store, run_to_end, split_by_arrival, stream_table
+from tessera.streaming.core import drop_late, run_in_order, run_into_store, run_to_end, stream_table
 
 DIM = 8
 
@@ -29,16 +27,6 @@ def _table(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _in_order(
-    spark: SparkSession, path: str, time_col: str, root: str, prepare: Callable[[DataFrame], DataFrame] = lambda table: table
-) -> DataFrame:
-    """Stream a stored table, once prepared, in order of ``time_col``, one stretch of time per micro-batch."""
-    folder = f"{root}/arrivals"
-    if not path_exists(spark, folder):
-        split_by_arrival(prepare(spark.read.parquet(path)), time_col, folder)
-    return stream_table(spark, folder, max_files_per_trigger=1)
-
-
 def _result(store: KeyedStore, schema: str) -> DataFrame:
     if store.version() is None:
         return store.spark.createDataFrame([], schema)
@@ -115,8 +103,13 @@ def streaming_word_count_watermark(spark: SparkSession, tables_dir: str, state:
     longer change, so the state stays bounded however long the stream runs.
     """
     root = state or work_dir(spark, "stream-hourly-watermark")
-    lines = _in_order(spark, _table(tables_dir, "corpus_lines"), "arrived_at", root, _timely).withWatermark("written_at", "1 hour")
-    store = run_into_store(_hourly(lines), f"{root}/counts", f"{root}/checkpoint", ["window_start", "word"])
+    keys = ["window_start", "word"]
+
+    def count(lines: DataFrame) -> None:
+        run_into_store(_hourly(lines.withWatermark("written_at", "1 hour")), f"{root}/counts", f"{root}/checkpoint", keys)
+
+    run_in_order(_timely(spark.read.parquet(_table(tables_dir, "corpus_lines"))), "arrived_at", root, count)
+    store = KeyedStore(spark, f"{root}/counts", keys)
     return _result(store, "window_start timestamp, word string, n bigint")
 
 
@@ -193,9 +186,9 @@ def streaming_cluster_counts(spark: SparkSession, tables_dir: str, state: str |
 
 
 def streaming_kmeans(spark: SparkSession, tables_dir: str, decay: float = 0.5, state: str | None = None) -> DataFrame:
-    """Centres updated after every micro-batch from k10, older batches weighing less.
+    """Centres updated after every week of observations from k10, older weeks weighing less.
 
-    For each batch, points are assigned to the current centres and every centre moves to
+    For each week, one micro-batch, points are assigned to the current centres and every centre moves to
     ``(c * w * decay + batch_sum) / (w * decay + batch_count)`` with its weight becoming
     ``w * decay + batch_count``.  Only per-cluster sums (k rows) reach the driver.  The
     centres and weights are stored under the batch id after each batch, so a restart
@@ -203,10 +196,9 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str, decay: float = 0.5, s
     """
     root = state or work_dir(spark, "stream-kmeans")
     seeds = _k10(spark, tables_dir)
-    store = KeyedStore(spark, f"{root}/centres", ["cluster"], "state")
+    store = KeyedStore(spark, f"{root}/centres", ["cluster"], "state", buckets=1)
     state = {k: (tuple(c), 0.0) for k, c in seeds.items()}
     store.merge(_state_frame(spark, state), "seed", mode="replace")
-    pts = to_points(_in_order(spark, _table(tables_dir, "points"), "observed_at", root), "point_id", "features", DIM).points
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if store.applied(f"batch-{batch_id}"):
@@ -228,7 +220,10 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str, decay: float = 0.5, s
                 new[k] = (c, w * decay)
         store.merge(_state_frame(spark, new), f"batch-{batch_id}", mode="replace")
 
-    run_to_end(pts, f"{root}/checkpoint", update, "append")
+    def learn(observed: DataFrame) -> None:
+        run_to_end(to_points(observed, "point_id", "features", DIM).points, f"{root}/checkpoint", update, "append")
+
+    run_in_order(spark.read.parquet(_table(tables_dir, "points")), "observed_at", root, learn)
     return store.current().select(
         "cluster", F.col("state.center").alias("center"), F.col("state.weight").alias("weight")
     )

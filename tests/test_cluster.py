@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import duckdb
 import numpy as np
 import pytest
@@ -241,3 +243,15 @@ def test_outliers_equal_a_direct_count(spark, odd_dir):
     want = [(rows[i][0], ids[best[i]], near[i], limit[best[i]]) for i in np.flatnonzero(near > limit[best])]
     assert want
     assert_same_rows(P.cluster_outliers_job(spark, odd_dir).collect(), want, rel=1e-7)
+
+
+def test_embedding_clusters_with_bad_seeds_or_none(spark):
+    folder = tempfile.mkdtemp(prefix="tessera-embeddings-")
+    # made up for the test
+    rows = [(0, None), (1, [0.0, None]), (2, [0.0, 1.0]), (3, [8.0, 9.0]), (4, [8.0, 8.0]), (5, [0.0, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for name, own in (("some", table), ("none", table.limit(0))):
+        own.write.parquet(f"{folder}/{name}/embeddings.parquet")
+    found = {r.cluster: (r.center, r.n_points) for r in P.embeddings_kmeans(spark, f"{folder}/some").collect()}
+    assert found == {2: ([0.0, 1.5], 2), 3: ([8.0, 8.5], 2)}
+    assert P.embeddings_kmeans_manhattan(spark, f"{folder}/none").collect() == []

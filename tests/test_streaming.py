@@ -15,6 +15,7 @@ from tessera.operators import text as T
 from tessera.plans import cluster as C
 from tessera.sources.store import KeyedStore
 from tessera.streaming import jobs as ST
+from tessera.streaming.core import run_in_order, run_to_end
 
 # Made-up lines for the test: repeated ids, a null, empty and all-space lines.
 BATCH_A = [(1, "a b  c"), (2, None), (3, ""), (4, "   "), (5, "b\tb")]
@@ -144,3 +145,45 @@ def test_jobs_resume_from_their_state_folder(spark, small):
     state = os.path.join(tempfile.mkdtemp(prefix="tessera-state-"), "s")
     first = sorted(map(repr, ST.streaming_kmeans(spark, small, state=state).collect()))
     assert sorted(map(repr, ST.streaming_kmeans(spark, small, state=state).collect())) == first
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tessera-store-"), "counts")
+    store = KeyedStore(spark, path, ["word"], buckets=16)
+    words = [(f"w{i}", i) for i in range(200)]
+    store.merge(spark.createDataFrame(words, "word string, n bigint"), "all")
+    files = lambda: {os.path.join(d, f) for d, _, own in os.walk(path) for f in own if f.endswith(".parquet") and "ledger" not in d}
+    before = files()
+    store.merge(spark.createDataFrame([("w7", 1)], "word string, n bigint"), "one")
+    assert len(files() - before) == 1 and len(before - files()) == 1  # one bucket written, its old state removed
+    assert _counts(store.current().collect()) == dict(words) | {"w7": 8}
+    assert store.superseded() == []
+    # what a merge killed before its ledger row leaves behind is reported, not read
+    os.makedirs(os.path.join(path, "v000002-dead", "_bucket=3"))
+    assert [p.split("/")[-2] for p in store.superseded()] == ["v000002-dead"]
+    assert _counts(store.current().collect()) == dict(words) | {"w7": 8}
+
+
+def test_interrupted_split_loses_no_rows(spark, small):
+    table = spark.read.parquet(os.path.join(small, "points.parquet"))
+    root = tempfile.mkdtemp(prefix="tessera-arrivals-")
+    seen: list[int] = []
+
+    def run(stop_at: int | None):
+        def batch(df, batch_id):
+            seen.append(df.count())
+
+        def take(stream):
+            if len(seen) == stop_at:
+                raise KeyboardInterrupt
+            run_to_end(stream.select("point_id"), f"{root}/checkpoint", batch, "append")
+
+        run_in_order(table, "observed_at", root, take, every=86_400)
+
+    with pytest.raises(KeyboardInterrupt):
+        run(3)
+    assert len(seen) == 3 and sum(seen) < table.count()
+    run(None)
+    assert sum(seen) == table.count() and len(seen) > 10
+    run(None)  # nothing new
+    assert sum(seen) == table.count()
