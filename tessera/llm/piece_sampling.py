@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import mix, small_batches
+from tessera.llm.text import mix, small_batches, with_fields
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
@@ -208,11 +208,12 @@ def _sampler(model: bytes, sharpness: float) -> PieceSampler:
     return PieceSampler(model, sharpness)
 
 
-def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0, keep: Sequence[str] = ()) -> DataFrame:
     """Sampled piece ids of every row of ``docs`` (doc_id, text), drawn by doc_id: doc_id, ids.
 
     A null text counts as empty; an empty text is the single piece of its leading space.  Rows that
-    repeat a doc_id and text get the same ids.  ``model`` is a vocabulary file.
+    repeat a doc_id and text get the same ids.  ``model`` is a vocabulary file.  The columns ``keep``
+    stay beside the ids, others are ignored.
     """
     with open(model, "rb") as f:
         content = f.read()
@@ -222,13 +223,15 @@ def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFr
         for batch in (b for big in batches for b in small_batches(big)):
             ids = sampler.encode([t or "" for t in batch.column("text").to_pylist()], batch.column("doc_id").fill_null(0).to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "ids"])
+            found = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(batch.column, keep), found], ["doc_id", *keep, "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sample, "doc_id long, ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keep, "text")
+    return rows.mapInArrow(sample, with_fields(rows.drop("text"), "ids array<int>"))
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """The texts of ``encoded`` (doc_id, ids), as they were before encoding: doc_id, text."""
+    """Adds ``text`` to the rows of ``encoded`` (ids): the texts as they were before encoding."""
     with open(model, "rb") as f:
         content = f.read()
 
@@ -236,13 +239,15 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         sampler = _sampler(content, 1.0)
         for batch in (b for big in batches for b in small_batches(big, 500)):
             texts = [None if ids is None else sampler.decode(ids) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(restore, "doc_id long, text string")
+    return encoded.mapInArrow(restore, with_fields(encoded, "text string"))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
-    """A sampled segmentation of every text of ``documents``."""
+    """A sampled segmentation of every text of ``documents``: doc_id, ids, and whether these decode to the text."""
     from tessera.llm.tables import documents, tokenizer_file
 
-    return encode_pieces(documents(spark, tables_dir), model or tokenizer_file("piece_bpe_32k.model"))
+    model, key = model or tokenizer_file("piece_bpe_32k.model"), F.xxhash64(F.coalesce("text", F.lit("")))
+    encoded = encode_pieces(documents(spark, tables_dir).withColumn("text_key", key), model, keep=["text_key"])
+    return decode_pieces(encoded, model).select("doc_id", "ids", (F.xxhash64("text") == F.col("text_key")).alias("lossless"))

@@ -150,7 +150,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = add_verdict(documents(spark, tables_dir).select("doc_id", "text"), figures=figures)
-    return judged.select("doc_id", *figures, base_failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+    return judged.select("doc_id", *figures, base_failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
 
 
 def keep_good_texts(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm import language_id, near_duplicates, packing, quality_model, quality_rules, sharding, token_store
+from tessera.llm import language_id, near_duplicates, packing, piece_sampling, quality_model, quality_rules, sharding, token_store
 from tessera.llm.tables import tokenizer_file
 
 
@@ -64,6 +64,11 @@ def test_stored_ids_and_look_ups(spark, odd_dir, ids):
     assert len(one.open) == 1  # other shards stay closed
 
 
+def test_sampled_pieces_decode_to_their_texts(spark, odd_dir):
+    rows = piece_sampling.document_pieces(spark, odd_dir).select("doc_id", "lossless").collect()
+    assert len(rows) == spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count() and all(r.lossless for r in rows)
+
+
 def test_folds_and_labels(spark, odd_dir):
     held = lambda doc_id, folds, own: zlib.crc32(str(doc_id).encode()) % folds == own
     truth = {r.doc_id: r for r in spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "lang", "text").collect()}
