@@ -4,6 +4,9 @@ Vectors are cut into one, four and sixteen segments.  From the means and deviati
 follows how large an inner product (or how small a distance) can be at best: segment by segment,
 length times (product of means + product of deviations).  Candidates whose best case stays below
 the k-th score of a part of the rows drop out, coarse segments first; the rest are computed exactly.
+
+The searched rows stay in their partitions.  Queries are stored once, and each task reads them block by
+block; only the best k rows of each query in each partition are shuffled.
 """
 
 from __future__ import annotations
@@ -13,13 +16,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import pyarrow.parquet
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import open_storage
 from tessera.session import work_dir
 
 SEGMENTS = (1, 4, 16)
 QUERY_ROWS, CANDIDATE_ROWS = 512, 8192
+#: Components of searched rows that a task holds while it reads the queries once: 32 MB.
+HELD_COMPONENTS = 4_000_000
 FLOOR_ROWS = 1024
 
 
@@ -53,28 +61,50 @@ def best_of_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.nda
         c_ids, c, alive = c_ids[left], c[left], alive[:, left]
     score = _scores(q, c)
     qi, ci = np.nonzero(alive & (score >= floor[:, None]))
-    score = score[qi, ci].astype(np.int64)
-    order = np.lexsort((c_ids[ci], -score, qi))
-    qi, ci, score = qi[order], ci[order], score[order]
-    first = np.searchsorted(qi, qi)
-    keep = np.arange(len(qi)) - first < k
-    return q_ids[qi[keep]], c_ids[ci[keep]], score[keep]
+    return _first_k(q_ids[qi], c_ids[ci], score[qi, ci].astype(np.int64), k)
+
+
+def _first_k(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each query, equal ones by row id."""
+    order = np.lexsort((row, -score, query))
+    query, row, score = query[order], row[order], score[order]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[keep], row[keep], score[keep]
+
+
+def _by_size(batch: pa.RecordBatch, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of a batch, those of one length together, at most ``rows`` at once."""
+    size = pa.compute.list_value_length(batch.column("v")).to_numpy(zero_copy_only=False)
+    for n in np.unique(size):
+        own = batch.filter(pa.array(size == n))
+        for part in (own.slice(at, rows) for at in range(0, own.num_rows, rows)):
+            yield part.column("vec_id").to_numpy(), part.column("v").flatten().to_numpy().reshape(part.num_rows, int(n))
+
+
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The searched rows of a task, as many blocks at a time as it may hold."""
+    waiting, components = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        components += len(batch.column("v").flatten())
+        if components >= HELD_COMPONENTS:
+            yield _joined(waiting)
+            waiting, components = [], 0
+    if waiting:
+        yield _joined(waiting)
 
 
-def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
-    """Vectors of one size packed into rows of at most ``rows`` vectors."""
+def _joined(batches: list[pa.RecordBatch]) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [block for whole in pa.Table.from_batches(batches).combine_chunks().to_batches() for block in _by_size(whole, CANDIDATE_ROWS)]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = pa.compute.list_value_length(batch.column("v")).to_numpy(zero_copy_only=False)
-            for n in np.unique(size):
-                own = batch.filter(pa.array(size == n))
-                for part in (own.slice(at, rows) for at in range(0, own.num_rows, rows)):
-                    values = part.column("v").flatten().to_numpy().astype("<i8").tobytes()
-                    ids = part.column("vec_id").to_numpy().astype("<i8").tobytes()
-                    yield pa.RecordBatch.from_arrays([pa.array([int(n)], pa.int32()), pa.array([ids], pa.binary()), pa.array([values], pa.binary())], ["size", f"{name}_ids", name])
 
-    return vectors.mapInArrow(pack, f"size int, {name}_ids binary, {name} binary")
+def _stored(folder: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of the queries in a folder of Parquet files."""
+    storage, path = open_storage(folder)
+    for file in sorted(f.path for f in storage.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet")):
+        with storage.open_input_file(file) as opened:
+            for batch in pa.parquet.ParquetFile(opened).iter_batches(QUERY_ROWS, columns=["vec_id", "v"]):
+                yield from _by_size(batch, QUERY_ROWS)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -84,23 +114,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Returns query_id, rank from 1, vec_id and score; equal scores go to the smaller vec_id.  A
     query isn't compared with its own vec_id, nor vectors with those of another length.
     """
-    folder = work_dir(vectors.sparkSession, "vectors")
-    sides = []
-    for df, rows, name in ((queries, QUERY_ROWS, "q"), (vectors, CANDIDATE_ROWS, "c")):
-        _blocks(df.select("vec_id", "v"), rows, name).write.parquet(f"{folder}/{name}")
-        sides.append(vectors.sparkSession.read.parquet(f"{folder}/{name}"))
-    spread = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = sides[0].crossJoin(sides[1].withColumnRenamed("size", "_size")).where("size = _size").repartition(spread)
+    whole = F.col("vec_id").cast("long").alias("vec_id"), F.col("v").cast("array<long>").alias("v")
+    asked = f"{work_dir(vectors.sparkSession, 'vectors')}/queries"
+    queries.select(*whole).write.parquet(asked)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            get = lambda name: np.frombuffer(row.column(name)[0].as_py(), "<i8")
-            size = row.column("size")[0].as_py()
-            q_ids, c_ids = get("q_ids"), get("c_ids")
-            found = best_of_block(q_ids, get("q").reshape(len(q_ids), size), c_ids, get("c").reshape(len(c_ids), size), k)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
-
-    found = pairs.select("size", "q_ids", "q", "c_ids", "c").mapInArrow(search, "query_id long, vec_id long, score long")
+        for held in _held(batches):
+            for q_ids, q in _stored(asked):
+                found = [best_of_block(q_ids, q, c_ids, c, k) for c_ids, c in held if c.shape[1] == q.shape[1]]
+                if found:
+                    best = _first_k(*(np.concatenate(column) for column in zip(*found)), k)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
+
+    found = vectors.select(*whole).mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
