@@ -184,3 +184,32 @@ def keywords(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
     order = Window.partitionBy(group).orderBy(F.desc("score"), "word")
     ranked = scored.withColumn("score", score).withColumn("position", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("position") <= k).select(group, "position", "word", "n", "files", "score")
+
+
+def word_pairs(df: DataFrame, text_col: str = "line") -> DataFrame:
+    """Words that directly follow each other within a text, counted: ``(first, second, n)``."""
+    found = df.select(whitespace_tokens(text_col).alias("words")).where(F.size("words") > 1)
+    steps = F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("first"), F.expr("slice(words, 2, size(words) - 1)").alias("second"))
+    pairs = found.select(F.explode(steps).alias("pair")).select("pair.first", "pair.second")
+    return pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
+def associated_pairs(pairs: DataFrame, least_score: float) -> DataFrame:
+    """Pairs that occur twice or more and far more often than chance would have it: ``(first, second, n, score)``.
+
+    ``pairs`` holds ``(first, second, n)``, one row per pair; it is read several times, so store it
+    before.  The score is the log-likelihood ratio of the pair's two-by-two table of counts.  Totals of
+    very frequent words are sent to all tasks, so no task gets all pairs of such a word.
+    """
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    distinct = pairs.count()
+    scored = pairs.where("n >= 2")
+    for side, name in (("first", "row"), ("second", "col")):
+        totals = pairs.groupBy(side).agg(F.sum("n").alias(name), F.count(F.lit(1)).alias("n"))
+        scored = look_up(scored, totals.drop("n"), side, frequent_keys(totals, side, distinct))
+    n, row, col, whole = F.col("n"), F.col("row"), F.col("col"), F.lit(float(total))
+    cells = ((n, row, col), (row - n, row, total - col), (col - n, total - row, col), (total - row - col + n, total - row, total - col))
+    parts = [F.when(o > 0, o * F.log(o * whole / (r.cast("double") * c))).otherwise(0.0) for o, r, c in cells]
+    score = 2 * (parts[0] + parts[1] + parts[2] + parts[3])
+    often = scored.where(n > row.cast("double") * col / whole).select("first", "second", "n", score.alias("score"))
+    return often.where(F.col("score") >= least_score)

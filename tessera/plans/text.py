@@ -147,6 +147,29 @@ FROM r QUALIFY position <= 10
 """
 
 
+def phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that stand side by side far more often than by chance, to spot names and set phrases.
+
+    Re-delivered lines count once.  A score of 10.83 is one that chance reaches once in a thousand pairs.
+    """
+    path = work_dir(spark, "word-pairs")
+    lines = T.distinct_lines(_corpus(spark, tables_dir).select("line_id", "line"), "line_id")
+    T.word_pairs(lines).write.parquet(path)
+    return T.associated_pairs(spark.read.parquet(path), 10.83)
+
+
+PHRASES_JOB_SQL = f"""
+WITH t AS (SELECT {_WS} AS w FROM (SELECT DISTINCT line_id, line FROM corpus_lines) WHERE line IS NOT NULL),
+p AS (SELECT unnest(w[1:-2]) AS first, unnest(w[2:]) AS second FROM t WHERE len(w) > 1),
+c AS (SELECT first, second, CAST(count(*) AS DOUBLE) AS n FROM p GROUP BY ALL),
+m AS (SELECT *, sum(n) OVER (PARTITION BY first) AS r, sum(n) OVER (PARTITION BY second) AS s, sum(n) OVER () AS t FROM c),
+o AS (SELECT first, second, n, r * s / t AS e, unnest([n, r - n, s - n, t - r - s + n]) AS o,
+             unnest([r * s / t, r * (t - s) / t, (t - r) * s / t, (t - r) * (t - s) / t]) AS expected FROM m WHERE n >= 2)
+SELECT first, second, CAST(n AS BIGINT) AS n, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / expected) ELSE 0 END) AS score
+FROM o WHERE n > e GROUP BY first, second, n HAVING score >= 10.83
+"""
+
+
 def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines, null lines, whitespace tokens and distinct words."""
     return T.file_token_stats(_corpus(spark, tables_dir), "file_path", "line")

@@ -17,6 +17,7 @@ CASES = [
     ("counts_sink", P.counts_sink, P.COUNTS_SINK_SQL),
     ("word_count_by_file", P.word_count_by_file, P.WORD_COUNT_BY_FILE_SQL),
     ("file_keywords_job", P.file_keywords_job, P.FILE_KEYWORDS_JOB_SQL),
+    ("phrases_job", P.phrases_job, P.PHRASES_JOB_SQL),
     ("file_token_stats", P.file_token_stats, P.FILE_TOKEN_STATS_SQL),
     ("token_totals", P.token_totals, P.TOKEN_TOTALS_SQL),
     ("word_count_mode_diff", P.word_count_mode_diff, P.WORD_COUNT_MODE_DIFF_SQL),
@@ -44,3 +45,9 @@ def test_keywords_of_a_large_file_are_ranked_where_they_are(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert [tuple(r)[1:4] for r in ranked.where("file_path = 'a'").orderBy("position").collect()] == [(1, "w0", 1), (2, "w1", 2), (3, "w10", 4)]
+
+
+def test_pairs_follow_each_other_within_a_line(spark):
+    lines = spark.createDataFrame([("a a a",), ("a b",), ("b",), ("",), (None,)], "line string")
+    assert {tuple(r) for r in T.word_pairs(lines).collect()} == {("a", "a", 2), ("a", "b", 1)}
+    assert T.associated_pairs(T.word_pairs(lines.limit(0)), 0.0).count() == 0
