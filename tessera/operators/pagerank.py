@@ -285,3 +285,22 @@ def step(graph: DataFrame, damping: float = DAMPING) -> DataFrame:
     return ranks.join(graph.select("page", "links"), "page", "left").select(
         "page", "rank", F.coalesce(F.col("links"), empty).alias("links")
     )
+
+
+def ordered_step(graph: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """:func:`step` with the pages in order, for graphs of one row per page that are written each round.
+
+    Link lists are most of such a graph.  They are moved once: received ranks and link lists meet in
+    the exchange that puts the pages in order, where each page's rows lie side by side.
+    """
+    received = graph.select("rank", F.size("links").alias("k"), F.explode("links").alias("page")).groupBy("page").agg(
+        F.sum(F.col("rank") / F.col("k")).alias("inbound")
+    )
+    rows = graph.select("page", F.lit(None).cast("double").alias("inbound"), "links").unionByName(
+        received, allowMissingColumns=True
+    )
+    empty = F.array().cast(graph.schema["links"].dataType)
+    return rows.repartitionByRange("page").sortWithinPartitions("page").groupBy("page").agg(
+        damped(F.coalesce(F.max("inbound"), F.lit(0.0)), damping).alias("rank"),
+        F.coalesce(F.first("links", ignorenulls=True), empty).alias("links"),
+    )

@@ -413,7 +413,7 @@ def _write_rounds(graph: DataFrame, folder: str, rounds: range) -> DataFrame:
     spark, graph = graph.sparkSession, graph.persist()
     for t in rounds:
         out = f"{folder}/iter{t:02d}"
-        write_adjacency(PR.step(graph, DAMPING), out)
+        write_adjacency(PR.ordered_step(graph, DAMPING), out, sort=False)
         previous, graph = graph, read_adjacency(spark, out, "tab", unique=True).graph.persist()
         previous.unpersist()
     return graph

@@ -88,3 +88,22 @@ def _ids(centers):
 
     ids = np.array(sorted(centers), dtype=np.int32)
     return ids, np.array([centers[int(k)] for k in ids], dtype=float)
+
+
+def test_a_written_round_moves_link_lists_once(spark, monkeypatch, tmp_path):
+    graph = spark.createDataFrame([("b", 1.0, ["a", "c", "c"]), ("a", 0.5, ["b"]), ("d", 2.0, [])], "page string, rank double, links array<string>")
+    plans, write = [], G.write_adjacency
+
+    def watched(ranked, path, sort=True):
+        plans.append(_plan(ranked.orderBy("page") if sort else ranked))
+        write(ranked, path, sort)
+
+    monkeypatch.setattr(G, "write_adjacency", watched)
+    G._write_rounds(graph, str(tmp_path), range(1, 2))
+    assert plans[0].count("Exchange") == 2  # received ranks by page, then these and the link lists in order
+    lines = [r.value.split("\t") for r in spark.read.text(f"{tmp_path}/iter01").coalesce(1).collect()]
+    want = {r.page: (r.rank, ",".join(r.links)) for r in PR.step(graph).collect()}
+    assert {page: (float(rank), links) for page, rank, links in lines} == want
+    parts = sorted(p for p in os.listdir(f"{tmp_path}/iter01") if p.startswith("part-"))
+    pages = [line.split("\t")[0] for p in parts for line in open(f"{tmp_path}/iter01/{p}", encoding="utf-8")]
+    assert pages == ["a", "b", "c", "d"]
