@@ -282,16 +282,24 @@ def kmeans(
 
 
 def _label(points: DataFrame, sets: dict[object, Centers], metric: str) -> DataFrame:
-    """Points with ``_set``, ``cluster`` and ``distance``, once for every centre set."""
+    """Points with ``_set``, ``cluster`` and ``distance``, once for every centre set.
+
+    The rows of a point follow one another, so that files hold what they share nearly once.
+    """
     payload = [(str(key), *_center_arrays(centers)) for key, centers in sorted(sets.items())]
     matrix, _, nearest = _kernels()
 
     def run(batches):
-        for batch in batches:
-            for key, ids, centers in payload:
+        step = max(1, 10_000 // max(1, len(payload)))
+        for batch in (b.slice(at, step) for b in batches for at in range(0, b.num_rows if payload else 0, step)):
+            rows, found = batch.num_rows, []
+            for _, ids, centers in payload:
                 best, dist = nearest(matrix(batch.column("features"), centers.shape[1]), centers, metric)
-                added = [pa.array([key] * len(best), pa.string()), pa.array(ids[best]), pa.array(dist)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "_set", "cluster", "distance"])
+                found.append((ids[best], dist))
+            clusters, dists = (np.stack(x, axis=1).ravel() for x in zip(*found))
+            own = pa.DictionaryArray.from_arrays(np.tile(np.arange(len(payload)), rows), [key for key, _, _ in payload]).dictionary_decode()
+            columns = batch.take(pa.array(np.repeat(np.arange(rows), len(payload)))).columns
+            yield pa.RecordBatch.from_arrays([*columns, own, pa.array(clusters), pa.array(dists)], [*batch.schema.names, "_set", "cluster", "distance"])
 
     added = [T.StructField("_set", T.StringType()), T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())]
     return points.mapInArrow(run, T.StructType([*points.schema.fields, *added]))

@@ -356,7 +356,7 @@ def kmeans_manhattan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         labelled = K.assign_sets(pts, {run.key: old for run, old, new in updates if new}, "manhattan")
         K.with_centroid(labelled, load_centroids(spark, f"{root}/centroids"), ["centroid_set"]).write.mode(
             "errorifexists"
-        ).parquet(f"{root}/points/iter{t:03d}")
+        ).option("compression", "zstd").parquet(f"{root}/points/iter{t:03d}")
 
     try:
         results = K.fit(pts, _runs(sets, "manhattan"), on_round=after_round)

@@ -232,6 +232,15 @@ def test_each_manhattan_round_stores_points_beside_their_new_centre(spark, odd_d
         assert np.allclose(r.center, first[r.cluster], rtol=1e-9)
 
 
+def test_rows_of_a_point_follow_one_another_for_all_seed_sets(nine):
+    sets = {"a": SEEDS, "b": {7: (0.0, 0.0)}}
+    rows = K.assign_sets(nine.coalesce(1), sets, "manhattan").collect()
+    assert [(r.id, r.centroid_set) for r in rows] == [(i, s) for i, _ in NINE for s in "ab"]
+    assert [(r.id, r.cluster) for r in rows if r.centroid_set == "a"] == [(r.id, r.cluster) for r in K.assign(nine.coalesce(1), SEEDS, "manhattan").collect()]
+    assert all(r.cluster == 7 and r.distance == sum(map(abs, r.features)) for r in rows if r.centroid_set == "b")
+    assert K.assign_sets(nine, {}, "manhattan").collect() == []
+
+
 def test_outliers_equal_a_direct_count(spark, odd_dir):
     rows = duck_rows(odd_dir, f"SELECT point_id, features FROM ({P._VALID})")
     x = np.array([r[1] for r in rows], dtype=float)
