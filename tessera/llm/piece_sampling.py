@@ -6,7 +6,7 @@ sums, so every spelling comes up as often as its probability says.  Draws depend
 key and the word's place, so a text always gets the same pieces, on any machine.
 
 A word is a run of spaces and what follows up to the next space or line break.  The lattices of all
-new words of a batch are built together and kept for later batches; all draws are made together.
+new words of a batch are built many at a time and kept for later batches; all draws are made together.
 Shares are whole numbers, so the words that happen to be built together do not change a draw.
 """
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import mix, small_batches, with_fields
+from tessera.llm.text import light_batches, mix, small_batches, with_fields
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
@@ -31,6 +31,8 @@ _WORDS = re.compile(r"\n| *[^ \n]+| +")
 _SHARE = 24
 #: Ways between places that are kept from one batch to the next; beyond that the lattices start anew.
 _KEPT_WAYS = 1 << 22
+#: Characters of new words whose lattices are built together.
+_BUILT_AT_ONCE = 1 << 15
 
 
 class _Numbers(dict):
@@ -41,18 +43,14 @@ class _Numbers(dict):
         return n
 
 
-class PieceSampler:
-    """``sharpness``: 1 draws by piece probability, more favours likely spellings, fewer pieces.
+class PieceDecoder:
+    """The bytes behind every piece of a vocabulary."""
 
-    Vocabularies of merged pairs carry ranks in place of probabilities; a piece then counts as
-    likely as its rank is low, by Zipf's law.  Characters without a piece are spelled in bytes.
-    """
-
-    def __init__(self, model: bytes, sharpness: float = 1.0) -> None:
+    def __init__(self, model: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self.bytes_, self.byte_id, pieces = [], {}, []
+        self.bytes_, self.byte_id, self.scores = [], {}, {}
         for i in range(vocabulary.get_piece_size()):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
@@ -61,11 +59,26 @@ class PieceSampler:
             elif vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i):
                 self.bytes_.append(b"")
             else:
-                piece = piece.replace("▁", " ")
-                pieces.append((self._hash(piece), i, -sharpness * math.log(11.0 + max(0.0, -vocabulary.get_score(i)))))
-                self.bytes_.append(piece.encode())
+                self.scores[i] = vocabulary.get_score(i)
+                self.bytes_.append(piece.replace("▁", " ").encode())
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that was encoded, character for character."""
+        return b"".join([self.bytes_[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
+
+
+class PieceSampler(PieceDecoder):
+    """``sharpness``: 1 draws by piece probability, more favours likely spellings, fewer pieces.
+
+    Vocabularies of merged pairs carry ranks in place of probabilities; a piece then counts as
+    likely as its rank is low, by Zipf's law.  Characters without a piece are spelled in bytes.
+    """
+
+    def __init__(self, model: bytes, sharpness: float = 1.0) -> None:
+        super().__init__(model)
         if len(self.byte_id) < 256:
             raise ValueError("the vocabulary can't spell every text: it has no piece for each byte")
+        pieces = [(self._hash(self.bytes_[i].decode()), i, -sharpness * math.log(11.0 + max(0.0, -score))) for i, score in self.scores.items()]
         pieces.sort()
         self.hashes, self.ids, self.weights = (np.array(x, t) for x, t in zip(zip(*pieces), (np.uint64, np.int64, np.float64)))
         # Maps of hashed strings: which may be a piece, and which may begin a longer one.
@@ -82,7 +95,8 @@ class PieceSampler:
 
     def _forget(self) -> None:
         self.number = _Numbers()
-        self.start, self.end, self.reach, self.piece, self.back = (np.zeros(0, np.int64) for _ in range(5))
+        self.start, self.end, self.reach, self.back = (np.zeros(0, np.int64) for _ in range(4))
+        self.piece = np.zeros(0, np.int32)
 
     @staticmethod
     def _hash(piece: str, h: int = 0) -> int:
@@ -114,13 +128,17 @@ class PieceSampler:
             at, h = at[longer], h[longer]
 
     def _learn(self, words: list[str]) -> None:
-        """Add the lattices of new words."""
-        first = self.end[-1] + 1 if len(self.end) else 0
-        start, end, reach, piece, back = self._lattice(words)
-        new = start + first, end + first, reach + (first << _SHARE), piece, back + first
-        self.start, self.end, self.reach, self.piece, self.back = (
-            np.concatenate(x) for x in zip((self.start, self.end, self.reach, self.piece, self.back), new)
-        )
+        """Add the lattices of new words, built for as many words at a time as the processor's cache holds."""
+        ends, new, at = np.cumsum([len(w) for w in words]), [], 0
+        first = int(self.end[-1]) + 1 if len(self.end) else 0
+        while at < len(words):
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _BUILT_AT_ONCE, "right")))
+            start, end, reach, piece, back = self._lattice(words[at:stop])
+            new.append((start + first, end + first, reach + (first << _SHARE), piece.astype(np.int32), back + first))
+            first, at = int(new[-1][1][-1]) + 1, stop
+        for name, found in zip(("start", "end", "reach", "piece", "back"), zip(*new)):
+            kept = getattr(self, name)
+            setattr(self, name, np.concatenate([kept, *found], dtype=kept.dtype, casting="same_kind"))
 
     def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Where each word starts and ends, and for all ways into all places: running share, piece, place before.
@@ -198,16 +216,17 @@ class PieceSampler:
             bounds = np.concatenate([[0], np.cumsum(size)])[bounds]
         return [pieces[a:b].astype(np.int32) for a, b in zip(bounds[:-1], bounds[1:])]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded, character for character."""
-        return b"".join([self.bytes_[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
-
 
 @lru_cache(maxsize=2)
 def _sampler(model: bytes, sharpness: float) -> PieceSampler:
     return PieceSampler(model, sharpness)
 
 
+@lru_cache(maxsize=2)
+def _decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
+
+
 def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0, keep: Sequence[str] = ()) -> DataFrame:
     """Sampled piece ids of every row of ``docs`` (doc_id, text), drawn by doc_id: doc_id, ids.
 
@@ -220,7 +239,7 @@ def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0, keep: Seq
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(content, sharpness)
-        for batch in (b for big in batches for b in small_batches(big)):
+        for batch in (b for big in batches for b in light_batches(big)):
             ids = sampler.encode([t or "" for t in batch.column("text").to_pylist()], batch.column("doc_id").fill_null(0).to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             found = pa.ListArray.from_arrays(ends, np.concatenate(ids))
@@ -236,9 +255,9 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         content = f.read()
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = _sampler(content, 1.0)
+        decoder = _decoder(content)
         for batch in (b for big in batches for b in small_batches(big, 500)):
-            texts = [None if ids is None else sampler.decode(ids) for ids in batch.column("ids").to_pylist()]
+            texts = [None if ids is None else decoder.decode(ids) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(restore, with_fields(encoded, "text string"))
