@@ -22,6 +22,8 @@ REMEMBERED_WORDS = 300_000
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 #: A word that is surely one unit of the tokenizer's pattern: a space, Latin letters.
 _LATIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: A run of these after letters is one unit too; an apostrophe may begin an ending instead.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Python counts these separators as white space, the tokenizer's pattern does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -70,14 +72,15 @@ class _Words(Remembered):
         self.encode, self.tokenize, self.letters = tokenizer.encode, tokenizer.model.tokenize, _byte_letters()
 
     def find(self, word: str) -> bytes:
-        if _LATIN.fullmatch(word):
-            ids = [t.id for t in self.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-            out = array("I", ids).tobytes()
-        elif word[-1] in ",." and _LATIN.fullmatch(word, 0, len(word) - 1):  # the mark is a token of its own
-            out = self[word[:-1]] + self[word[-1]]
+        letters = word.rstrip(_MARKS)
+        if not _LATIN.fullmatch(letters):
+            return np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if letters.isascii():
+            spelled = self.letters[32] + letters[1:] if letters[0] == " " else letters
         else:
-            out = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return out
+            spelled = letters.encode().decode("latin-1").translate(self.letters)
+        ids = array("I", [t.id for t in self.tokenize(spelled)]).tobytes()
+        return ids if len(letters) == len(word) else ids + self[word[len(letters) :]]
 
 
 class Encoder:

@@ -85,6 +85,27 @@ def test_words_encode_as_whole_texts_do():
     assert encoder.encode(texts) == [encoder.whole(t) for t in texts]
 
 
+def test_marks_after_a_word_are_remembered_apart_from_it():
+    encoder = Encoder(read_tokenizer(tokenizer_file()))
+    texts = ["größe*** Größe, one,*** isn't it's' (two) \"three\"; a_b x'!", "one two*** three."]
+    assert encoder.encode(texts) == [encoder.whole(t) for t in texts]
+    assert {" two***", "***"} <= set(encoder.known) and " two" not in encoder.known
+
+
+def test_pieces_do_not_depend_on_the_words_built_together(monkeypatch):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    texts, found, most = _texts(40) + ["", "🎉" * 30, "long" * 50], [], []
+    for at_once in (1, 100, 1 << 20):
+        monkeypatch.setattr(PS, "_BUILT_AT_ONCE", at_once)
+        sampler, build, sizes = PS.PieceSampler(model), PS.PieceSampler._lattice, []
+        sampler._lattice = lambda words: sizes.append(sum(map(len, words))) or build(sampler, words)
+        found.append([x.tolist() for x in sampler.encode(texts, list(range(len(texts))))])
+        most.append(max(sizes))
+    assert found[0] == found[1] == found[2] and most[1] <= 201 < most[2]
+    assert [PS.PieceDecoder(model).decode(x) for x in found[0]] == texts
+
+
 def test_store_gives_back_every_document(spark, docs):
     folder = os.path.join(tempfile.mkdtemp(prefix="tessera-ids-"), "store")
     TS.write_store(docs, folder, tokenizer_file(), shards=3)
