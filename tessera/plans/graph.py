@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as G
 from tessera.operators import pagerank as PR
 from tessera.operators.components import components
+from tessera.operators.settling_ranks import settled_ranks
 from tessera.session import matching_paths, refuse_existing, work_dir
 from tessera.sources.adjacency import parse_adjacency, read_adjacency, write_adjacency
 from tessera.sources.snapshots import read_snapshots, write_snapshot
@@ -268,7 +269,7 @@ PAGERANK_DROP_SURVIVORS_SQL = _rank_sql(_LG_EDGES, _LG_PAGES, "drop", ROUNDS) +
 
 def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep-mode rounds until no rank moves by more than 1e-6 (from round 2), at most 100."""
-    res = PR.pagerank_graph(link_graph(spark, tables_dir), iterations=100, damping=DAMPING, mode="keep", tol=1e-6)
+    res = settled_ranks(link_graph(spark, tables_dir), tol=1e-6, iterations=100, damping=DAMPING)
     return _as_page_id(res.ranks).withColumn("iteration", F.lit(res.iterations).cast("int"))
 
 
