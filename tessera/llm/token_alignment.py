@@ -32,6 +32,8 @@ from tessera.session import work_dir
 
 #: Words that a worker remembers for each side before it forgets those not met for long.
 REMEMBERED_WORDS = 200_000
+#: Bytes of text aligned at a time; a longer text is aligned by itself.
+ALIGNED_BYTES = 1 << 18
 _WORDS = re.compile(r" *[^ ]+| +")
 _ROWS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
@@ -180,6 +182,15 @@ def _digests(found: Aligned, n: int, spelled: list[bytes], a_vocabulary: int, b_
     return [hashlib.sha256(b"".join(words[s:e])[:-1]).hexdigest() if e > s else "" for s, e in parts]
 
 
+def _linked(texts: list[str | None], vocabularies: Vocabularies, spelled: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Per text its tokens on both sides, its links and digest; and the pair of ids of each link, all texts in turn."""
+    n, found = len(texts), align(texts, vocabularies)
+    i, j = found.overlaps[found.together].T
+    count = lambda rows: np.bincount(rows, minlength=n).astype(np.int64)
+    doc, sha = found.a["doc"].to_numpy(), _digests(found, n, spelled, len(vocabularies.a_bytes), len(vocabularies.b_bytes))
+    return count(doc), count(found.b["doc"]), count(doc[i]), np.array(sha, object), (found.a["id"].to_numpy()[i] << 32) + found.b["id"].to_numpy()[j]
+
+
 def alignment_totals(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
     """How well the tokens of each document of ``docs`` (doc_id, text) align, a row per row.
 
@@ -197,16 +208,16 @@ def alignment_totals(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
 
         block, (vocabularies, spelled) = TaskContext.get().partitionId() << 33, load()
         for batch in (b for big in batches for b in light_batches(big)):
-            n, found = batch.num_rows, align(batch.column("text").to_pylist(), vocabularies)
-            i, j = found.overlaps[found.together].T
-            pairs, of, times = np.unique((found.a["id"].to_numpy()[i] << 32) + found.b["id"].to_numpy()[j], return_inverse=True, return_counts=True)
-            count = lambda rows: np.bincount(rows, minlength=n).astype(np.int64)
+            # aligned a few at a time: the tables of tokens take a hundred times the room of the texts
+            parts = [_linked(part.column("text").to_pylist(), vocabularies, spelled) for part in light_batches(batch, size=ALIGNED_BYTES)]
+            n_a, n_b, n_links, sha, linked = (np.concatenate(x) for x in zip(*parts))
+            pairs, of, times = np.unique(linked, return_inverse=True, return_counts=True)
             columns = {
                 "doc_id": batch.column("doc_id").to_pylist(),
-                "n_a": count(found.a["doc"]),
-                "n_b": count(found.b["doc"]),
-                "n_links": count(found.a["doc"].to_numpy()[i]),
-                "sha": _digests(found, n, spelled, len(vocabularies.a_bytes), len(vocabularies.b_bytes)),
+                "n_a": n_a,
+                "n_b": n_b,
+                "n_links": n_links,
+                "sha": sha,
                 "pairs": pairs,
                 "times": times,
             }

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tessera.llm.tables import tokenizer_file
-from tessera.llm.token_alignment import alignment_totals, document_alignment, token_overlaps
+from tessera.llm.token_alignment import ALIGNED_BYTES, alignment_totals, document_alignment, token_overlaps
 
 # made up for the test: words that the two vocabularies cut differently, and odd characters
 TEXTS = [
@@ -90,3 +90,12 @@ def test_query_equals_a_direct_comparison(spark, odd_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "text").collect()]
     got = document_alignment(spark, odd_dir).collect()
     assert sorted(map(tuple, got), key=str) == sorted(direct(rows, False)[0], key=str)
+
+
+def test_texts_aligned_in_several_parts_are_counted_together(spark):
+    text = "the same words in every text " * 200
+    docs = spark.createDataFrame([(k, text) for k in range(3 * ALIGNED_BYTES // len(text))], "doc_id long, text string").coalesce(1)
+    rows = alignment_totals(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).drop("doc_id").distinct().collect()
+    one = alignment_totals(docs.where("doc_id = 0"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).first()
+    assert len(rows) == 1 and rows[0].n_links == one.n_links > 0 and rows[0].groups_sha256 == one.groups_sha256
+    assert rows[0].count_sum == one.count_sum * (3 * ALIGNED_BYTES // len(text))
