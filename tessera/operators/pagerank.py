@@ -34,7 +34,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import DAMPING, damped, to_edges
@@ -304,3 +304,53 @@ def ordered_step(graph: DataFrame, damping: float = DAMPING) -> DataFrame:
         damped(F.coalesce(F.max("inbound"), F.lit(0.0)), damping).alias("rank"),
         F.coalesce(F.first("links", ignorenulls=True), empty).alias("links"),
     )
+
+
+@dataclass
+class PlacedPages:
+    """Link lists in page order that stay where they are while only ranks move."""
+
+    lists: DataFrame  # part, id, page, links: partition ``part`` holds one range of pages, in order (cached)
+    places: DataFrame  # id, part  (hash-partitioned by id; cached)
+    parts: int
+
+    def release(self) -> None:
+        self.lists.unpersist()
+        self.places.unpersist()
+
+
+def _page_id(page: Column) -> Column:
+    return F.xxhash64(page)
+
+
+def place_pages(graph: DataFrame) -> PlacedPages | None:
+    """Lay out a graph that has one row for every vertex, link targets included, for :func:`placed_step`.
+
+    Rounds tell pages apart by a 64-bit hash of their names.  None if two pages share one.
+    """
+    n = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = graph.select("page").repartitionByRange(n, "page").select("page", F.spark_partition_id().alias("part"))
+    starts = sorted(r[0] for r in ranges.groupBy("part").agg(F.min("page")).select("min(page)").collect())
+    parts = max(1, len(starts))
+    later = F.array(*map(F.lit, starts[1:])).cast("array<string>")
+    part = F.size(F.filter(later, lambda start: start <= F.col("page")))
+    lists = graph.select(part.alias("part"), _page_id(F.col("page")).alias("id"), "page", "links")
+    lists = lists.repartitionById(parts, "part").sortWithinPartitions("page").persist(StorageLevel.MEMORY_AND_DISK)
+    lists.count()  # only a built cache shows the planner where its rows lie
+    places = lists.select("id", "part").repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    placed = PlacedPages(lists, places, parts)
+    if (places.groupBy("id").count().agg(F.max("count")).first()[0] or 1) == 1:
+        return placed
+    placed.release()
+    return None
+
+
+def placed_step(graph: DataFrame, placed: PlacedPages, damping: float = DAMPING) -> DataFrame:
+    """:func:`ordered_step` for a graph whose link lists are in place: only received ranks are moved."""
+    # a plain explode has Spark look for empty lists first, which parses every list of a text twice
+    links = graph.select("rank", F.size("links").alias("k"), F.explode_outer("links").alias("page")).where("page IS NOT NULL")
+    received = links.groupBy(_page_id(F.col("page")).alias("id")).agg(F.sum(F.col("rank") / F.col("k")).alias("inbound"))
+    sent = received.hint("shuffle_hash").join(placed.places, "id").repartitionById(placed.parts, "part")
+    return placed.lists.join(sent.hint("shuffle_hash"), ["part", "id"], "left").sortWithinPartitions("page").select(
+        "page", damped(F.coalesce(F.col("inbound"), F.lit(0.0)), damping).alias("rank"), "links"
+    )

@@ -405,18 +405,28 @@ def adjacency_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_adjacency(spark, out, "tab").graph
 
 
-def _write_rounds(graph: DataFrame, folder: str, rounds: range) -> DataFrame:
+def _write_rounds(graph: DataFrame, folder: str, rounds: range, complete: bool = False) -> DataFrame:
     """Write keep-mode rounds of a parsed graph to ``folder/iterNN``; returns the last one as read back.
 
     Each round reads the text of the one before, as ``page<TAB>rank<TAB>links`` lines ordered by page,
     so every round's output is a complete input for the next.  A failing round raises and stops the job.
+    Once every link target has a line of its own (``complete``: from the start), link lists no longer move.
     """
     spark, graph = graph.sparkSession, graph.persist()
-    for t in rounds:
-        out = f"{folder}/iter{t:02d}"
-        write_adjacency(PR.ordered_step(graph, DAMPING), out, sort=False)
-        previous, graph = graph, read_adjacency(spark, out, "tab", unique=True).graph.persist()
-        previous.unpersist()
+    placed = PR.place_pages(graph) if complete else None
+    try:
+        for t in rounds:
+            out = f"{folder}/iter{t:02d}"
+            ranked = PR.placed_step(graph, placed, DAMPING) if placed else PR.ordered_step(graph, DAMPING)
+            write_adjacency(ranked, out, sort=False)
+            previous, graph = graph, read_adjacency(spark, out, "tab", unique=True).graph
+            previous.unpersist()
+            if not placed and t < rounds[-1]:
+                graph = graph.persist()
+                placed = PR.place_pages(graph) if t == rounds[0] else None
+    finally:
+        if placed:
+            placed.release()
     return graph
 
 
@@ -449,7 +459,7 @@ def continue_ranks(spark: SparkSession, previous: str, folder: str, rounds: int
     refuse_existing(spark, folder)
     t = last_round(spark, previous)
     graph = read_adjacency(spark, f"{previous}/iter{t:02d}", "tab", unique=True).graph
-    return _write_rounds(graph, folder, range(t + 1, t + rounds + 1)).select("page", "rank")
+    return _write_rounds(graph, folder, range(t + 1, t + rounds + 1), complete=True).select("page", "rank")
 
 
 def pagerank_keep_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -107,3 +107,32 @@ def test_a_written_round_moves_link_lists_once(spark, monkeypatch, tmp_path):
     parts = sorted(p for p in os.listdir(f"{tmp_path}/iter01") if p.startswith("part-"))
     pages = [line.split("\t")[0] for p in parts for line in open(f"{tmp_path}/iter01/{p}", encoding="utf-8")]
     assert pages == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("alike", [False, True])
+def test_later_written_rounds_leave_link_lists_in_place(spark, monkeypatch, tmp_path, alike):
+    rows = [("b", 1.0, ["a", "", "c", "c"]), ("a", 0.5, ["b", "é"]), ("d e", 2.0, []), ("Z", 0.0, ["Z", "a", "😀"]), ("\uff5e", 3.0, ["b"])]
+    graph = spark.createDataFrame(rows, "page string, rank double, links array<string>")
+    plans, write = [], G.write_adjacency
+
+    def watched(ranked, path, sort=True):
+        plans.append(_plan(ranked).splitlines())
+        write(ranked, path, sort)
+
+    monkeypatch.setattr(G, "write_adjacency", watched)
+    if alike:  # pages that can't be told apart by their ids take the way of the first round
+        monkeypatch.setattr(PR, "_page_id", lambda page: F.length(page).cast("long"))
+    G._write_rounds(graph, str(tmp_path), range(1, 4))
+    G._write_rounds(G.read_adjacency(spark, f"{tmp_path}/iter03", "tab").graph, str(tmp_path), range(4, 6), complete=True)
+
+    joined = [next((i for i, line in enumerate(plan) if "InMemoryTableScan [part" in line and "links" in line), None) for plan in plans]
+    assert [at is not None for at in joined] == ([False] * 5 if alike else [False, True, True, True, True])
+    for plan, at in zip(plans, joined):
+        if at is not None:
+            assert "ShuffledHashJoin" in plan[at - 1] and not any("Exchange" in line or "Sort " in line for line in plan[:at])
+    for t in range(1, 6):
+        graph = PR.step(graph).localCheckpoint()
+        parts = sorted(p for p in os.listdir(f"{tmp_path}/iter{t:02d}") if p.startswith("part-"))
+        lines = [line.rstrip("\n").split("\t") for p in parts for line in open(f"{tmp_path}/iter{t:02d}/{p}", encoding="utf-8")]
+        want = sorted((r.page, pytest.approx(r.rank, rel=1e-12), ",".join(r.links)) for r in graph.collect())
+        assert [(page, float(rank), links) for page, rank, links in lines] == want
